@@ -28,7 +28,7 @@ from ..operators.filters import (
 )
 from ..operators.joins import clicks_in, with_cities, with_products, with_users
 from ..sources.ad_topic import ad_lines, write_ad_log
-from ..sources.tables import ShopTables, save_table, typed_actions
+from ..sources.tables import ShopTables, ensure_database, save_table, typed_actions
 from ..workspace import checkpoint_root, job_folder, run_folder
 from . import offline
 from .area import area_report
@@ -58,9 +58,16 @@ def scan_actions(spark: SparkSession, root: str) -> DataFrame:
     return typed_actions(_tables(spark, root).actions)
 
 
-def load_action_table(spark: SparkSession, root: str, table: str = "user_visit_action") -> DataFrame:
-    """Store the action table as a managed table partitioned by date and read it back."""
-    return save_table(_tables(spark, root).actions, table, partition_by="date")
+def load_action_table(spark: SparkSession, root: str, table: str = "user_visit_action",
+                      database: str = "shopbeat") -> DataFrame:
+    """Store the action table as a managed table partitioned by date and read it back.
+
+    The table lives in ``database``; a database the catalog does not know yet
+    is created in a new folder under the checkpoint root.
+    """
+    actions = _tables(spark, root).actions
+    ensure_database(spark, database, run_folder(spark, "warehouse"))
+    return save_table(actions, f"{database}.{table}", partition_by="date")
 
 
 def dedupe_actions(spark: SparkSession, root: str) -> DataFrame:

@@ -101,6 +101,12 @@ def save_table(df: DataFrame, name: str, partition_by: str | list[str] | None =
     return spark.table(name).select(*df.columns)
 
 
+def ensure_database(spark: SparkSession, database: str, location: str) -> None:
+    """Create ``database`` at ``location`` unless the catalog already has it."""
+    if not spark.catalog.databaseExists(database):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+
+
 def store_partitioned(df: DataFrame, path: str, partition_by: str) -> None:
     """Write ``df`` to a Parquet folder partitioned by one column, replacing it."""
     df.write.mode("overwrite").partitionBy(partition_by).parquet(path)
