@@ -11,20 +11,22 @@ from pyspark.sql import functions as F
 
 # A base-10 integer, with an optional sign.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-
-
-def _elements(column: Column) -> Column:
-    return F.transform(F.split(column, ",", -1), lambda e: F.trim(e))
+# One list element that is an id: between commas (or the ends), spaces around it.
+# Up to 18 digits, so every match fits a long.
+ID_ELEMENT = r"(?:^|,) *([+-]?[0-9]{1,18}) *(?=,|$)"
+# A whole list whose every element is an id.
+ID_LIST = r"^ *[+-]?[0-9]{1,18} *(, *[+-]?[0-9]{1,18} *)*$"
 
 
 def id_list(column) -> Column:
-    """Array of the valid ids of a list column; empty when the list is null."""
+    """Array of the valid ids of a list column; empty when the list is null.
+
+    One regular-expression pass extracts the id elements, so no lambda runs
+    per element.
+    """
     column = F.col(column) if isinstance(column, str) else column
-    ids = F.filter(_elements(column), lambda e: e.rlike(INTEGER_PATTERN))
-    return F.coalesce(
-        F.filter(F.transform(ids, lambda e: e.try_cast("long")), lambda x: x.isNotNull()),
-        F.array().cast("array<bigint>"),
-    )
+    ids = F.regexp_extract_all(column, F.lit(ID_ELEMENT), 1).cast("array<bigint>")
+    return F.coalesce(ids, F.array().cast("array<bigint>"))
 
 
 def has_bad_element(column) -> Column:
@@ -33,8 +35,4 @@ def has_bad_element(column) -> Column:
     An empty element or an empty list counts as bad.
     """
     column = F.col(column) if isinstance(column, str) else column
-    bad = F.exists(
-        _elements(column),
-        lambda e: ~e.rlike(INTEGER_PATTERN) | e.try_cast("long").isNull(),
-    )
-    return column.isNotNull() & bad
+    return column.isNotNull() & ~column.rlike(ID_LIST)
