@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import bad_reason, parsed_fields, utc_date, utc_date_of_millis, zone_date
 from .ranking import top_n
+from .reach import distinct_reach
 
 DEFAULT_THRESHOLD = 100
 
@@ -146,7 +147,9 @@ def ad_log_lateness(records: DataFrame) -> DataFrame:
 
 
 def ad_daily_reach(records: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct users per UTC day and ad (HyperLogLog++)."""
-    return records.groupBy("date", "ad_id").agg(
-        F.approx_count_distinct("user_id", relative_error).cast("double").alias("user_reach")
-    )
+    """Approximate distinct users per UTC day and ad.
+
+    A HyperLogLog++ sketch per day and ad, exact for pairs with few users.
+    """
+    return distinct_reach(records.select("date", "ad_id", "user_id"), ["date", "ad_id"], "user_id",
+                          "user_reach", relative_error)

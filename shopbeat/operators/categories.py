@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import calendar_date, id_list
+from .reach import distinct_reach
 
 CLICK, ORDER, PAY = "click", "order", "pay"
 
@@ -165,9 +166,11 @@ def category_session_funnel(actions: DataFrame) -> DataFrame:
 
 
 def category_session_reach(actions: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct sessions that clicked each category (HyperLogLog++)."""
-    return (
-        actions.where(F.col("click_category_id") != -1)
-        .groupBy(F.col("click_category_id").alias("category_id"))
-        .agg(F.approx_count_distinct("session_id", relative_error).cast("double").alias("session_reach"))
+    """Approximate distinct sessions that clicked each category.
+
+    A HyperLogLog++ sketch per category, exact for categories with few sessions.
+    """
+    clicks = actions.where(F.col("click_category_id") != -1).select(
+        F.col("click_category_id").alias("category_id"), "session_id"
     )
+    return distinct_reach(clicks, ["category_id"], "session_id", "session_reach", relative_error)
