@@ -21,31 +21,44 @@ def _col(column) -> Column:
 
 
 def calendar_date(column) -> Column:
-    """A ``yyyy-MM-dd`` text as a date; null unless it is a real calendar day."""
+    """A ``yyyy-MM-dd`` text as a date; null unless it is a real calendar day.
+
+    The shape is checked by a pattern and the value by Spark's date cast,
+    which needs no formatter per row.
+    """
+    column = _col(column)
+    return F.when(column.rlike(DATE_PATTERN), column.try_cast("date"))
+
+
+def is_calendar_date(column) -> Column:
+    """True when the text is a real ``yyyy-MM-dd`` calendar day."""
     column = _col(column)
-    return F.when(column.rlike(DATE_PATTERN), F.try_to_date(column, "yyyy-MM-dd"))
+    return F.coalesce(column.rlike(DATE_PATTERN) & column.try_cast("date").isNotNull(), F.lit(False))
 
 
 def wall_clock_utc(column) -> Column:
     """A ``yyyy-MM-dd HH:mm:ss`` text read as UTC wall-clock time.
 
-    Null unless the text has exactly that shape and names a real time.
+    Null unless the text has exactly that shape and names a real time. The
+    instant is computed from the fields, so the session time zone plays no
+    part.
     """
     column = _col(column)
-    day = calendar_date(F.substring(column, 1, 10))
-    hour = F.substring(column, 12, 2).cast("int")
-    minute = F.substring(column, 15, 2).cast("int")
-    second = F.substring(column, 18, 2).cast("int")
+    day = F.substring(column, 1, 10).try_cast("date")
     seconds = (
-        F.unix_date(day).cast("long") * 86_400 + hour * 3_600 + minute * 60 + second
+        F.unix_date(day).cast("long") * 86_400
+        + F.substring(column, 12, 2).try_cast("int") * 3_600
+        + F.substring(column, 15, 2).try_cast("int") * 60
+        + F.substring(column, 18, 2).try_cast("int")
     )
-    valid = column.rlike(DATETIME_PATTERN) & day.isNotNull() & (hour < 24) & (minute < 60) & (second < 60)
-    return F.when(valid, F.timestamp_seconds(seconds))
+    return F.when(is_wall_clock(column), F.timestamp_seconds(seconds))
 
 
 def is_wall_clock(column) -> Column:
     """True when the text is an exact ``yyyy-MM-dd HH:mm:ss`` calendar time."""
-    return F.coalesce(wall_clock_utc(column).isNotNull(), F.lit(False))
+    column = _col(column)
+    valid = column.rlike(DATETIME_PATTERN) & column.try_cast("timestamp_ntz").isNotNull()
+    return F.coalesce(valid, F.lit(False))
 
 
 def utc_date_of_millis(millis) -> Column:

@@ -15,7 +15,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import calendar_date, id_list
+from ..functions import id_list
+from ..functions.times import is_calendar_date
 from .conditions import Conditions
 
 
@@ -27,18 +28,19 @@ def filter_date_range(actions: DataFrame, start: date | None, end: date | None)
     """Keep actions whose load ``date`` lies strictly between the bounds.
 
     Either bound may be ``None``. Rows whose date is not a valid
-    ``yyyy-MM-dd`` drop when a bound is set.
+    ``yyyy-MM-dd`` drop when a bound is set. For valid dates the text order
+    is the date order, so the bounds compare the stored text: they reach the
+    Parquet scan as pushed filters and prune partitions of a date-partitioned
+    table, and the validity test runs once per surviving row.
     """
     if start is None and end is None:
         return actions
-    day = calendar_date("date")
-    cond = day.isNotNull()
+    cond = F.col("date").isNotNull()
     if start is not None:
-        # text order equals date order for valid dates: lets the scan skip row groups
-        cond = cond & (F.col("date") > F.lit(start.isoformat())) & (day > F.lit(start))
+        cond = cond & (F.col("date") > F.lit(start.isoformat()))
     if end is not None:
-        cond = cond & (F.col("date") < F.lit(end.isoformat())) & (day < F.lit(end))
-    return actions.where(cond)
+        cond = cond & (F.col("date") < F.lit(end.isoformat()))
+    return actions.where(cond & is_calendar_date("date"))
 
 
 def user_predicate(conditions: Conditions):
