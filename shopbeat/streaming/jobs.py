@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.ads import DEFAULT_THRESHOLD, ad_clicks, bad_ad_records, top_area_ads
 from ..sources.tables import replace_partitions
-from .sinks import distinct_members, latest_values, read_batches_or_empty, write_batch
+from .sinks import distinct_members, latest_of, latest_values, read_batches, read_batches_or_empty, write_batch
 
 DEFAULT_TRIGGER = "5 seconds"
 
@@ -145,9 +145,16 @@ def publish_counts(counts: DataFrame, counter_path: str, checkpoint: str,
     to maintain tables derived from them.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, counter_path, batch_id)
-        if after_batch is not None:
+        if after_batch is None:
+            write_batch(batch, counter_path, batch_id)
+            return
+        # the batch feeds two writes: keep it so the micro-batch runs once
+        batch.persist()
+        try:
+            write_batch(batch, counter_path, batch_id)
             after_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = counts.writeStream.outputMode("update").foreachBatch(on_batch)
     return _start(writer, trigger, checkpoint)
@@ -241,8 +248,8 @@ def ranking_updater(counter_path: str, ranking_path: str, n: int = 3):
     def rerank(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         days = batch.select("date").distinct()
-        totals = latest_values(spark, counter_path, AREA_COUNTS, ["date", "area", "ad_id"])
-        totals = totals.join(F.broadcast(days), "date", "left_semi")
+        published = read_batches(spark, counter_path, AREA_COUNTS).join(days, "date", "left_semi")
+        totals = latest_of(published, ["date", "area", "ad_id"], AREA_COUNTS)
         replace_partitions(top_area_ads(totals, n), ranking_path, "date")
 
     return rerank

@@ -37,16 +37,20 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(_with_batch(schema)).parquet(path)
 
 
-def latest_values(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """One row per key with the values of the latest batch that wrote it."""
+def latest_of(batches: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
+    """One row per key of ``batches`` with the values of its latest ``batch_id``."""
     values = [f.name for f in schema.fields if f.name not in keys]
-    batches = read_batches(spark, path, schema)
     latest = batches.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
     )
     return latest.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in schema.fieldNames()])
 
 
+def latest_values(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """One row per key with the values of the latest batch that wrote it."""
+    return latest_of(read_batches(spark, path, schema), keys, schema)
+
+
 def distinct_members(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every distinct row ever written to a membership table, such as a blacklist."""
     return read_batches(spark, path, schema).select(*schema.fieldNames()).distinct()
