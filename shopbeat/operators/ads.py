@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import bad_reason, parsed_fields, utc_date, utc_date_of_millis, zone_date
+from ..functions import bad_reason, parsed_fields, share_tenths, utc_date, utc_date_of_millis, zone_date
 from .ranking import top_n
 from .reach import distinct_reach
 
@@ -153,3 +153,17 @@ def ad_daily_reach(records: DataFrame, relative_error: float = 0.01) -> DataFram
     """
     return distinct_reach(records.select("date", "ad_id", "user_id"), ["date", "ad_id"], "user_id",
                           "user_reach", relative_error)
+
+
+def area_hourly_ad_clicks(records: DataFrame) -> DataFrame:
+    """Clicks per area and UTC hour of day (0 to 23) over the whole log, with the area's share.
+
+    Shows when each area's ad traffic peaks; ``share_tenths`` is the hour's
+    part of the area's clicks in tenths of a percent.
+    """
+    hour = (F.floor(F.col("event_millis") / F.lit(3_600_000)) % 24).cast("int")
+    per_hour = records.groupBy("area", hour.alias("hour")).agg(F.count(F.lit(1)).alias("click_count"))
+    totals = per_hour.groupBy("area").agg(F.sum("click_count").alias("_total"))
+    return per_hour.join(totals, "area").select(
+        "area", "hour", "click_count", share_tenths("click_count", "_total").alias("share_tenths")
+    )

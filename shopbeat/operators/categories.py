@@ -174,3 +174,17 @@ def category_session_reach(actions: DataFrame, relative_error: float = 0.01) ->
         F.col("click_category_id").alias("category_id"), "session_id"
     )
     return distinct_reach(clicks, ["category_id"], "session_id", "session_reach", relative_error)
+
+
+def category_conversion_rates(actions: DataFrame) -> DataFrame:
+    """Per category: its counts and how clicks turn into orders and orders into payments.
+
+    ``order_rate`` is orders per click and ``pay_rate`` payments per order,
+    null when the denominator is 0. One row per category with any count.
+    """
+    counts = category_counts(actions)
+    return counts.select(
+        "category_id", "click_count", "order_count", "pay_count",
+        F.try_divide(F.col("order_count").cast("double"), F.col("click_count").cast("double")).alias("order_rate"),
+        F.try_divide(F.col("pay_count").cast("double"), F.col("order_count").cast("double")).alias("pay_rate"),
+    )

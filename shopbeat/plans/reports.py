@@ -178,6 +178,10 @@ def product_action_counts(spark: SparkSession, root: str) -> DataFrame:
     return categories.product_action_counts(_tables(spark, root).actions)
 
 
+def category_conversion_rates(spark: SparkSession, root: str) -> DataFrame:
+    return categories.category_conversion_rates(_tables(spark, root).actions)
+
+
 def category_session_clicks(spark: SparkSession, root: str) -> DataFrame:
     return categories.session_clicks(_tables(spark, root).actions)
 
@@ -346,6 +350,10 @@ def ad_daily_reach_approx(spark: SparkSession, root: str) -> DataFrame:
     return ads.ad_daily_reach(_records(spark, root))
 
 
+def area_hourly_ad_clicks(spark: SparkSession, root: str) -> DataFrame:
+    return ads.area_hourly_ad_clicks(_records(spark, root))
+
+
 def publish_ad_log(spark: SparkSession, root: str, path: str | None = None, format: str = "text",
                    **options) -> DataFrame:
     """Encode every valid record as a topic line and publish it.

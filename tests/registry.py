@@ -29,6 +29,7 @@ JOBS = {
     "category_counts_by_profession": reports.category_counts_by_profession,
     "product_action_counts": reports.product_action_counts,
     "category_session_clicks": reports.category_session_clicks,
+    "category_conversion_rates": reports.category_conversion_rates,
     "category_session_funnel": reports.category_session_funnel,
     "category_session_reach_approx": reports.category_session_reach_approx,
     "top_search_keywords": reports.top_search_keywords,
@@ -57,6 +58,7 @@ JOBS = {
     "clean_ad_clicks": reports.clean_ad_clicks,
     "ad_log_lateness": reports.ad_log_lateness,
     "ad_daily_reach_approx": reports.ad_daily_reach_approx,
+    "area_hourly_ad_clicks": reports.area_hourly_ad_clicks,
     "publish_ad_log": reports.publish_ad_log,
     "read_ad_stream": runs.read_ad_stream_job,
     "stream_ad_blacklist": runs.stream_ad_blacklist,
