@@ -2,9 +2,9 @@
 
 The log is a topic dump: a record delivered twice shows up as two identical
 rows with the same ``topic_part`` and ``log_offset``, while a click sent
-again later has a new offset and counts again. ``ad_records`` removes the
-delivery copies (a hash aggregate that de-duplicates inside each task before
-the shuffle) and parses the lines; every counter below starts from it.
+again later has a new offset and counts again. ``ad_records`` parses the
+lines and removes the delivery copies (a hash aggregate that de-duplicates
+inside each task before the shuffle); every counter below starts from it.
 """
 
 from __future__ import annotations
@@ -53,8 +53,13 @@ def ad_clicks(log: DataFrame) -> DataFrame:
 
 
 def ad_records(log: DataFrame) -> DataFrame:
-    """Valid clicks, one per topic record."""
-    return ad_clicks(dedupe_ad_log(log))
+    """Valid clicks, one per topic record.
+
+    Copies of a record are identical, so lines are parsed and bad ones
+    dropped before the de-duplication: its shuffle then carries only the
+    parsed fields a job reads, never the raw line or a bad record.
+    """
+    return ad_clicks(log).dropDuplicates(["topic_part", "log_offset"])
 
 
 def bad_ad_records(log: DataFrame) -> DataFrame:

@@ -361,7 +361,7 @@ def publish_ad_log(spark: SparkSession, root: str, path: str | None = None, form
     Without ``path`` the lines go to a text folder in the run's folder.
     Returns the published lines with the record each came from.
     """
-    lines = ad_lines(_records(spark, root)).checkpoint(eager=True)
+    lines = ad_lines(_records(spark, root))
     if format != "kafka" and path is None:
         path = f"{run_folder(spark, 'publish_ad_log')}/lines"
     write_ad_log(lines, path, format, **options)
