@@ -137,3 +137,24 @@ def test_record_streams_are_exactly_once_across_restarts(spark, log):
     got = jobs.read_files(spark, dedupe).select("line", "topic_part", "log_offset", "received_at")
     assert spark_rows(got) == spark_rows(ads.dedupe_ad_log(log))
     assert jobs.read_files(spark, quarantine).count() == ads.bad_ad_records(log).count()
+
+
+def test_sliding_windows_match_batch_and_drop_clicks_behind_the_watermark(spark):
+    source = tempfile.mkdtemp(prefix="source-")
+    folder = tempfile.mkdtemp(prefix="job-")
+    base = 1575158400000
+    first = click_lines(3, user=1, ad=5, millis=base) + click_lines(2, user=2, ad=6, millis=base + 25 * 60_000)
+    ad_log(spark, *first).coalesce(1).write.parquet(f"{source}/a")
+    # clicks a day later move the watermark; one more click for the first hour then arrives late.
+    # With two stateful steps (de-duplication, then counting) the late-row cut-off lags one batch.
+    later = click_lines(1, user=3, ad=5, millis=base + 86_400_000)
+    ad_log(spark, *later, start_offset=10).coalesce(1).write.parquet(f"{source}/b")
+    filler = click_lines(1, user=5, ad=7, millis=base + 86_400_000 + 60_000)
+    ad_log(spark, *filler, start_offset=15).coalesce(1).write.parquet(f"{source}/c")
+    ad_log(spark, *click_lines(1, user=4, ad=5, millis=base), start_offset=20).coalesce(1).write.parquet(f"{source}/d")
+    _drain(jobs.run_sliding_clicks(stream_from(spark, source), folder, watermark="1 hour", trigger=jobs.DRAIN))
+    got = jobs.read_sliding_counters(spark, folder)
+    on_time = ad_log(spark, *first, *later, *filler)
+    expected = ads.ad_clicks_sliding(ads.ad_records(on_time))
+    assert spark_rows(got) == spark_rows(expected)
+    assert got.columns == ["window_start", "window_end", "ad_id", "click_count"]
