@@ -4,68 +4,80 @@ Fields are separated by one space. A line is valid when it has at least five
 fields and the first, fourth and fifth are base-10 integers; fields after the
 fifth are ignored, and a doubled space shifts the fields, which usually makes
 the line invalid. Invalid lines are flagged, never raised.
+
+Validity is one regular-expression test on the whole line, and the fields
+come from a single ``split`` computed once per row, so parsing stays inside
+generated code with no per-field re-scanning.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .idlists import INTEGER_PATTERN
-from .times import utc_date_of_millis
-
 # Reasons a line cannot be parsed, in the order they are tested.
 EMPTY_LINE = "empty_line"
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_NUMBER = "bad_number"
 
+# An integer field: optional sign and up to 18 digits, so every value fits a long.
+_INT = r"[+-]?[0-9]{1,18}"
+# A valid line: integer, area, city, integer, integer, then optionally more fields.
+LINE_PATTERN = rf"^{_INT} [^ ]* [^ ]* {_INT} {_INT}(?: .*)?$"
 
-def _fields(line: Column) -> Column:
-    return F.split(line, " ", -1)
+# Fields kept by a split: the five of a click and the rest of the line.
+_SPLIT_LIMIT = 6
 
 
-def _field(line: Column, position: int) -> Column:
-    return F.try_element_at(_fields(line), F.lit(position))
+def _col(column) -> Column:
+    return F.col(column) if isinstance(column, str) else column
 
 
-def _integer(line: Column, position: int) -> Column:
-    text = _field(line, position)
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("long"))
+def is_valid_line(line="line") -> Column:
+    """True when the line parses; false for null, empty and malformed lines."""
+    return F.coalesce(_col(line).rlike(LINE_PATTERN), F.lit(False))
 
 
 def bad_reason(line="line") -> Column:
     """Why a line cannot be parsed, or null for a valid line."""
-    line = F.col(line) if isinstance(line, str) else line
-    numbers_ok = (
-        _integer(line, 1).isNotNull() & _integer(line, 4).isNotNull() & _integer(line, 5).isNotNull()
-    )
+    line = _col(line)
     return (
         F.when(line.isNull() | (line == ""), F.lit(EMPTY_LINE))
-        .when(F.size(_fields(line)) < 5, F.lit(TOO_FEW_FIELDS))
-        .when(~numbers_ok, F.lit(BAD_NUMBER))
+        .when(F.size(F.split(line, " ", _SPLIT_LIMIT)) < 5, F.lit(TOO_FEW_FIELDS))
+        .when(~line.rlike(LINE_PATTERN), F.lit(BAD_NUMBER))
     )
 
 
-def parsed_fields(line="line") -> dict[str, Column]:
-    """Typed columns of a line; every value is null when the line is bad."""
-    line = F.col(line) if isinstance(line, str) else line
-    valid = bad_reason(line).isNull()
-    millis = _integer(line, 1)
-    return {
-        "is_bad": ~valid,
-        "event_millis": F.when(valid, millis),
-        "event_time": F.when(valid, F.timestamp_millis(millis)),
-        "area": F.when(valid, _field(line, 2)),
-        "city": F.when(valid, _field(line, 3)),
-        "user_id": F.when(valid, _integer(line, 4)),
-        "ad_id": F.when(valid, _integer(line, 5)),
-    }
+PARSED_COLUMNS = ["is_bad", "event_millis", "event_time", "area", "city", "user_id", "ad_id"]
+
 
+def with_parsed_line(df: DataFrame, line: str = "line") -> DataFrame:
+    """``df`` with ``is_bad`` and the typed fields of its line (null on bad rows).
 
-def event_day(millis="event_millis") -> Column:
-    """UTC calendar day of a click."""
-    return utc_date_of_millis(millis)
+    The split and the validity test are computed in their own projection,
+    and the fields are read from them in the next, so each runs once per row.
+    """
+    staged = df.select(
+        "*",
+        F.split(F.col(line), " ", _SPLIT_LIMIT).alias("_fields"),
+        is_valid_line(line).alias("_valid"),
+    )
+
+    def field(position: int) -> Column:
+        return F.when(F.col("_valid"), F.try_element_at(F.col("_fields"), F.lit(position)))
+
+    millis = field(1).try_cast("long")
+    return staged.select(
+        *df.columns,
+        (~F.col("_valid")).alias("is_bad"),
+        millis.alias("event_millis"),
+        F.timestamp_millis(millis).alias("event_time"),
+        field(2).alias("area"),
+        field(3).alias("city"),
+        field(4).try_cast("long").alias("user_id"),
+        field(5).try_cast("long").alias("ad_id"),
+    )
 
 
 def format_line(millis, area, city, user_id, ad_id) -> Column:
     """Encode a click as the topic's text line, numbers in plain decimal."""
-    cols = [F.col(c) if isinstance(c, str) else c for c in (millis, area, city, user_id, ad_id)]
+    cols = [_col(c) for c in (millis, area, city, user_id, ad_id)]
     return F.concat_ws(" ", *[c.cast("string") for c in cols])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import bad_reason, parsed_fields, share_tenths, utc_date, utc_date_of_millis, zone_date
+from ..functions import bad_reason, share_tenths, utc_date, utc_date_of_millis, with_parsed_line, zone_date
 from .ranking import top_n
 from .reach import distinct_reach
 
@@ -26,16 +26,8 @@ def dedupe_ad_log(log: DataFrame) -> DataFrame:
 
 def parse_ad_log(log: DataFrame) -> DataFrame:
     """Every log row with ``is_bad`` and its typed fields (null on bad rows)."""
-    fields = parsed_fields("line")
-    return log.select(
-        "topic_part", "log_offset",
-        fields["is_bad"].alias("is_bad"),
-        fields["event_time"].alias("event_time"),
-        fields["area"].alias("area"),
-        fields["city"].alias("city"),
-        fields["user_id"].alias("user_id"),
-        fields["ad_id"].alias("ad_id"),
-    )
+    parsed = with_parsed_line(log.select("topic_part", "log_offset", "line"))
+    return parsed.select("topic_part", "log_offset", "is_bad", "event_time", "area", "city", "user_id", "ad_id")
 
 
 def ad_clicks(log: DataFrame) -> DataFrame:
@@ -44,12 +36,12 @@ def ad_clicks(log: DataFrame) -> DataFrame:
     Columns: topic_part, log_offset, received_at, event_millis, event_time,
     date, area, city, user_id, ad_id.
     """
-    fields = parsed_fields("line")
-    parsed = log.select(
-        "topic_part", "log_offset", "received_at",
-        *[fields[k].alias(k) for k in ("is_bad", "event_millis", "event_time", "area", "city", "user_id", "ad_id")],
+    parsed = with_parsed_line(log.select("topic_part", "log_offset", "received_at", "line"))
+    return (
+        parsed.where(~F.col("is_bad"))
+        .drop("is_bad", "line")
+        .withColumn("date", utc_date_of_millis("event_millis"))
     )
-    return parsed.where(~F.col("is_bad")).drop("is_bad").withColumn("date", utc_date_of_millis("event_millis"))
 
 
 def ad_records(log: DataFrame) -> DataFrame:
