@@ -14,6 +14,7 @@ from shopbeat.operators.filters import filter_actions, filter_age_range, filter_
 from shopbeat.plans.area import area_report
 from shopbeat.plans.offline import session_report, top_categories
 
+from .conftest import spark_rows
 from .helpers import actions, ad_log, cities, click_lines, products, users
 
 
@@ -252,3 +253,18 @@ def test_category_funnel_counts_distinct_sessions(spark):
     )
     row = categories.category_session_funnel(df).where(F.col("category_id") == 1).collect()[0]
     assert tuple(row)[1:] == (2, 1, 1, 1)
+
+
+def test_page_moves_do_not_depend_on_the_time_slices(spark):
+    from shopbeat.operators.flows import page_transition_counts
+
+    rows = []
+    for i, (minute, page) in enumerate([(58, 1), (59, 2), (59, 2), (0, 3), (1, 1), (1, 4), (30, 5)]):
+        hour = 10 if minute >= 58 else 11
+        rows.append({"session_id": "hot", "page_id": page, "action_time": f"2019-12-01 {hour}:{minute:02d}:00"})
+    rows += [{"session_id": "other", "page_id": 7, "action_time": "2019-12-02 00:00:00"},
+             {"session_id": "other", "page_id": 6, "action_time": "2019-12-01 23:59:59"}]
+    df = actions(spark, *rows)
+    by_slice = {n: spark_rows(page_transition_counts(df, slice_chars=n)) for n in (10, 13, 16, 19)}
+    assert by_slice[10] == by_slice[13] == by_slice[16] == by_slice[19]
+    assert by_slice[13] == [(1, 2, 1), (1, 4, 1), (2, 2, 1), (2, 3, 1), (3, 1, 1), (4, 5, 1), (6, 7, 1)]
