@@ -22,41 +22,61 @@ from .reach import distinct_reach
 CLICK, ORDER, PAY = "click", "order", "pay"
 
 
-def action_kind():
-    """Column: ``click``, ``order``, ``pay`` or null, first match winning."""
+def _kind_of(click_id, order_ids, pay_ids):
     return (
-        F.when(F.col("click_category_id") != -1, F.lit(CLICK))
-        .when(F.size(id_list("order_category_ids")) > 0, F.lit(ORDER))
-        .when(F.size(id_list("pay_category_ids")) > 0, F.lit(PAY))
+        F.when(click_id != -1, F.lit(CLICK))
+        .when(F.size(order_ids) > 0, F.lit(ORDER))
+        .when(F.size(pay_ids) > 0, F.lit(PAY))
     )
 
 
+def action_kind():
+    """Column: ``click``, ``order``, ``pay`` or null, first match winning."""
+    return _kind_of(F.col("click_category_id"), id_list("order_category_ids"), id_list("pay_category_ids"))
+
+
 def classify_actions(actions: DataFrame) -> DataFrame:
     """Every action row with its ``action_kind`` added."""
     return actions.withColumn("action_kind", action_kind())
 
 
-def _items(kind, click_id: str, order_list: str, pay_list: str):
-    """Array of struct(id, kind) that a row contributes."""
-    def tag(ids, name):
-        return F.transform(ids, lambda i: F.struct(i.alias("id"), F.lit(name).alias("kind")))
+def kind_items(actions: DataFrame, click_id: str, order_list: str, pay_list: str, *carry: str) -> DataFrame:
+    """One row per counted (id, kind) item of each action, with ``carry`` columns.
 
-    return (
-        F.when(kind == CLICK, F.array(F.struct(F.col(click_id).alias("id"), F.lit(CLICK).alias("kind"))))
-        .when(kind == ORDER, tag(id_list(order_list), ORDER))
-        .when(kind == PAY, tag(id_list(pay_list), PAY))
+    The rows' kinds come from the category columns; the ids from
+    ``click_id``, ``order_list`` and ``pay_list`` (category or product
+    columns). Each list is parsed once, in its own projection, and the ids
+    of the row's kind are exploded.
+    """
+    parsed = {"order_category_ids": "_order_categories", "pay_category_ids": "_pay_categories"}
+    extra = [id_list(name).alias(f"_{name}") for name in (order_list, pay_list) if name not in parsed]
+    lists = actions.select(
+        *carry,
+        F.col("click_category_id").alias("_click_category"),
+        id_list("order_category_ids").alias("_order_categories"),
+        id_list("pay_category_ids").alias("_pay_categories"),
+        F.col(click_id).alias("_click_id"),
+        *extra,
+    )
+    order_ids = F.col(parsed.get(order_list, f"_{order_list}"))
+    pay_ids = F.col(parsed.get(pay_list, f"_{pay_list}"))
+    kinded = lists.select(
+        *carry,
+        _kind_of(F.col("_click_category"), F.col("_order_categories"), F.col("_pay_categories")).alias("action_kind"),
+        "_click_id", order_ids.alias("_order_ids"), pay_ids.alias("_pay_ids"),
     )
+    ids = (
+        F.when(F.col("action_kind") == CLICK, F.array(F.col("_click_id")))
+        .when(F.col("action_kind") == ORDER, F.col("_order_ids"))
+        .when(F.col("action_kind") == PAY, F.col("_pay_ids"))
+    )
+    return kinded.select(*carry, "action_kind", F.explode(ids).alias("id"))
 
 
 def category_items(actions: DataFrame, *carry: str) -> DataFrame:
     """One row per counted (category, kind) item of each action, with ``carry`` columns."""
-    kinded = actions.select(*carry, action_kind().alias("_kind"), "click_category_id",
-                            "order_category_ids", "pay_category_ids")
-    items = kinded.select(
-        *carry,
-        F.explode(_items(F.col("_kind"), "click_category_id", "order_category_ids", "pay_category_ids")).alias("_item"),
-    )
-    return items.select(*carry, F.col("_item.id").alias("category_id"), F.col("_item.kind").alias("action_kind"))
+    items = kind_items(actions, "click_category_id", "order_category_ids", "pay_category_ids", *carry)
+    return items.select(*carry, F.col("id").alias("category_id"), "action_kind")
 
 
 def explode_category_ids(actions: DataFrame) -> DataFrame:
@@ -125,11 +145,9 @@ def product_action_counts(actions: DataFrame) -> DataFrame:
     Click rows count their ``click_product_id``; order and pay rows count
     each id of their product list. Product and category lists are not paired.
     """
-    kinded = actions.select(action_kind().alias("_kind"), "click_product_id", "order_product_ids", "pay_product_ids")
-    items = kinded.select(
-        F.explode(_items(F.col("_kind"), "click_product_id", "order_product_ids", "pay_product_ids")).alias("_item")
-    ).select(F.col("_item.id").alias("product_id"), F.col("_item.kind").alias("action_kind"))
-    return _pivot_counts(items.where(F.col("product_id") > 0), ["product_id"])
+    items = kind_items(actions, "click_product_id", "order_product_ids", "pay_product_ids")
+    products = items.select(F.col("id").alias("product_id"), "action_kind")
+    return _pivot_counts(products.where(F.col("product_id") > 0), ["product_id"])
 
 
 def session_clicks(actions: DataFrame) -> DataFrame:
