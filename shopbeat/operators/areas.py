@@ -9,7 +9,7 @@ bounded by areas x products x cities rather than by traffic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import calendar_date, remark, share_tenths
@@ -41,14 +41,23 @@ def area_product_clicks(actions: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
+def shares(df: DataFrame, keys: list[str], label: str) -> DataFrame:
+    """Per group of ``keys`` and ``label``: rows, the group's total and the share in tenths.
+
+    The per-label counts are aggregated first, so the window that sums a
+    group's total runs over one row per label, not over raw rows.
+    """
+    per_label = df.groupBy(*keys, label).agg(F.count(F.lit(1)).alias("click_count"))
+    total = F.sum("click_count").over(Window.partitionBy(*keys))
+    return per_label.select(
+        *keys, label, "click_count", total.alias("total_count"),
+        share_tenths(F.col("click_count"), total).alias("share_tenths"),
+    )
+
+
 def city_shares(actions: DataFrame, cities: DataFrame) -> DataFrame:
     """Per area, product and city: clicks, the group's total and the share in tenths."""
-    per_city = area_city_clicks(actions, cities)
-    totals = per_city.groupBy("area", "product_id").agg(F.sum("click_count").alias("total_count"))
-    return per_city.join(totals, ["area", "product_id"], "inner").select(
-        "area", "product_id", "city_name", "click_count", "total_count",
-        share_tenths("click_count", "total_count").alias("share_tenths"),
-    )
+    return shares(area_clicks(actions, cities), ["area", "product_id"], "city_name")
 
 
 def share_remarks(per_city: DataFrame, keys: list[str], label: str = "city_name", top: int = 2,

@@ -79,6 +79,12 @@ def category_items(actions: DataFrame, *carry: str) -> DataFrame:
     return items.select(*carry, F.col("id").alias("category_id"), "action_kind")
 
 
+def explode_ids(df: DataFrame, column: str, alias: str = "id") -> DataFrame:
+    """One row per id of a comma-separated list column, with the other columns."""
+    others = [c for c in df.columns if c != column]
+    return df.select(*others, F.explode(id_list(column)).alias(alias))
+
+
 def explode_category_ids(actions: DataFrame) -> DataFrame:
     """One row per id of each row's order list and pay list, as stored order of rows.
 

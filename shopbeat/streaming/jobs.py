@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions import utc_date
 from ..operators.ads import DEFAULT_THRESHOLD, ad_clicks, bad_ad_records, top_area_ads
 from ..sources.tables import replace_partitions
 from .sinks import distinct_members, latest_of, latest_values, read_batches, read_batches_or_empty, write_batch
@@ -110,9 +111,22 @@ def write_files(stream: DataFrame, path: str, checkpoint: str, trigger: Trigger
 # --- counters published per micro-batch -------------------------------------------------
 
 
-def daily_click_counts(clicks: DataFrame) -> DataFrame:
-    """Running clicks per UTC day, user and ad."""
-    return clicks.groupBy("date", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
+def daily_click_counts(clicks: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Running clicks per UTC day, user and ad.
+
+    Without ``watermark`` every day's counters stay in state and a click
+    counts under its own day however late it arrives. With one, the day is a
+    one-day event-time window: a day's state is dropped once the watermark
+    passes its end, and clicks arriving later than that are not counted.
+    """
+    if watermark is None:
+        return clicks.groupBy("date", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
+    return (
+        clicks.withWatermark("event_time", watermark)
+        .groupBy(F.window("event_time", "1 day"), "user_id", "ad_id")
+        .agg(F.count(F.lit(1)).alias("click_count"))
+        .select(utc_date(F.col("window.start")).alias("date"), "user_id", "ad_id", "click_count")
+    )
 
 
 def city_click_counts(clicks: DataFrame) -> DataFrame:
@@ -193,14 +207,16 @@ def blacklist_updater(blacklist_path: str, threshold: int = DEFAULT_THRESHOLD):
 
 
 def run_blacklist(records: DataFrame, folder: str, threshold: int = DEFAULT_THRESHOLD,
-                  trigger: Trigger = Trigger(), dedupe_horizon: str | None = None) -> StreamingQuery:
+                  trigger: Trigger = Trigger(), dedupe_horizon: str | None = None,
+                  watermark: str | None = None) -> StreamingQuery:
     """The ad blacklist job: running daily counts per user and ad, and a lasting blacklist.
 
     ``folder`` holds ``counters`` (per-batch changed counts), ``blacklist``
     (users added per batch) and ``checkpoint``. Listed users keep being
-    counted; the list never shrinks.
+    counted; the list never shrinks. ``watermark`` bounds the counter state
+    (see :func:`daily_click_counts`); the blacklist outlives evicted counters.
     """
-    counts = daily_click_counts(stream_clicks(records, dedupe_horizon))
+    counts = daily_click_counts(stream_clicks(records, dedupe_horizon), watermark)
     return publish_counts(
         counts, f"{folder}/counters", f"{folder}/checkpoint", trigger,
         after_batch=blacklist_updater(f"{folder}/blacklist", threshold),

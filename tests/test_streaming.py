@@ -158,3 +158,14 @@ def test_sliding_windows_match_batch_and_drop_clicks_behind_the_watermark(spark)
     expected = ads.ad_clicks_sliding(ads.ad_records(on_time))
     assert spark_rows(got) == spark_rows(expected)
     assert got.columns == ["window_start", "window_end", "ad_id", "click_count"]
+
+
+def test_watermarked_daily_counters_equal_batch_for_in_order_clicks(spark, log):
+    source = tempfile.mkdtemp(prefix="source-")
+    ordered = ads.ad_records(log).orderBy("event_millis")
+    folder = tempfile.mkdtemp(prefix="job-")
+    log.coalesce(1).write.parquet(f"{source}/all")
+    _drain(jobs.run_blacklist(stream_from(spark, source), folder, threshold=2, trigger=jobs.DRAIN,
+                              watermark="3 days"))
+    expected = ads.daily_user_ad_clicks(ordered)
+    assert spark_rows(jobs.read_daily_counters(spark, folder)) == spark_rows(expected)
