@@ -152,20 +152,21 @@ def sliding_click_counts(clicks: DataFrame, size: str = "1 hour", slide: str = "
 
 
 def publish_counts(counts: DataFrame, counter_path: str, checkpoint: str,
-                   trigger: Trigger = Trigger(), after_batch=None) -> StreamingQuery:
+                   trigger: Trigger = Trigger(), after_batch=None, by: tuple[str, ...] = ()) -> StreamingQuery:
     """Write each micro-batch's changed counters to the table at ``counter_path``.
 
     ``after_batch(batch, batch_id)`` runs after the counters are written,
-    to maintain tables derived from them.
+    to maintain tables derived from them. ``by`` partitions the counter
+    table above the batch id.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if after_batch is None:
-            write_batch(batch, counter_path, batch_id)
+            write_batch(batch, counter_path, batch_id, by)
             return
         # the batch feeds two writes: keep it so the micro-batch runs once
         batch.persist()
         try:
-            write_batch(batch, counter_path, batch_id)
+            write_batch(batch, counter_path, batch_id, by)
             after_batch(batch, batch_id)
         finally:
             batch.unpersist()
@@ -258,13 +259,17 @@ def ranking_updater(counter_path: str, ranking_path: str, n: int = 3):
     """A per-batch step that re-ranks the days touched by a batch.
 
     The ranking is taken over the published totals (latest value per key),
-    never over one batch, and only the touched days' partitions of the
-    ranking table are replaced.
+    never over one batch. The counter table is partitioned by day, so only
+    the touched days' folders are read, and only their partitions of the
+    ranking table are replaced. The touched days of one micro-batch are a
+    short list (clicks arrive at most a few days late).
     """
     def rerank(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        days = batch.select("date").distinct()
-        published = read_batches(spark, counter_path, AREA_COUNTS).join(days, "date", "left_semi")
+        days = [row["date"] for row in batch.select("date").distinct().collect()]
+        if not days:
+            return
+        published = read_batches(spark, counter_path, AREA_COUNTS).where(F.col("date").isin(days))
         totals = latest_of(published, ["date", "area", "ad_id"], AREA_COUNTS)
         replace_partitions(top_area_ads(totals, n), ranking_path, "date")
 
@@ -277,7 +282,7 @@ def run_area_top_ads(records: DataFrame, folder: str, n: int = 3, trigger: Trigg
     counts = area_click_counts(stream_clicks(records, dedupe_horizon))
     return publish_counts(
         counts, f"{folder}/counters", f"{folder}/checkpoint", trigger,
-        after_batch=ranking_updater(f"{folder}/counters", f"{folder}/ranking", n),
+        after_batch=ranking_updater(f"{folder}/counters", f"{folder}/ranking", n), by=("date",),
     )
 
 

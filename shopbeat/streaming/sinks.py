@@ -17,13 +17,17 @@ from pyspark.errors import AnalysisException
 BATCH_COLUMN = "batch_id"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace the ``batch_id`` partition of the table at ``path`` with ``df``."""
+def write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Replace the ``batch_id`` partition of the table at ``path`` with ``df``.
+
+    ``by`` names columns that partition the table above the batch (for
+    example the day), so readers of a few days prune every other folder.
+    """
     (
         df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
+        .partitionBy(*by, BATCH_COLUMN)
         .parquet(path)
     )
 
