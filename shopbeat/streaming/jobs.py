@@ -271,7 +271,8 @@ def ranking_updater(counter_path: str, ranking_path: str, n: int = 3):
             return
         published = read_batches(spark, counter_path, AREA_COUNTS).where(F.col("date").isin(days))
         totals = latest_of(published, ["date", "area", "ad_id"], AREA_COUNTS)
-        replace_partitions(top_area_ads(totals, n), ranking_path, "date")
+        # a day's ranking is a few rows per area: one file per day
+        replace_partitions(top_area_ads(totals, n).repartition("date"), ranking_path, "date")
 
     return rerank
 

@@ -21,8 +21,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = (
     """Replace the ``batch_id`` partition of the table at ``path`` with ``df``.
 
     ``by`` names columns that partition the table above the batch (for
-    example the day), so readers of a few days prune every other folder.
+    example the day), so readers of a few days prune every other folder. A
+    batch of counters is small, so its rows are first gathered by those
+    columns: one file per folder instead of one per task and folder.
     """
+    if by:
+        df = df.repartition(*by)
     (
         df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
