@@ -71,6 +71,7 @@ def load_action_table(spark: SparkSession, root: str, table: str = "user_visit_a
 
 
 def dedupe_actions(spark: SparkSession, root: str) -> DataFrame:
+    """The action table without exact repeated rows (all 13 columns compared, nulls equal)."""
     return quality.dedupe_actions(_tables(spark, root).actions)
 
 
@@ -84,34 +85,41 @@ def validate_actions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_date_range_job(spark: SparkSession, root: str) -> DataFrame:
+    """Actions loaded strictly between 2018-11-01 and 2019-12-28 (the standing date bounds)."""
     return filter_date_range(_tables(spark, root).actions, START_DATE, END_DATE)
 
 
 def filter_age_range_job(spark: SparkSession, root: str) -> DataFrame:
+    """Actions of users aged strictly between 20 and 50; unknown users drop."""
     t = _tables(spark, root)
     return filter_age_range(t.actions, t.users, START_AGE, END_AGE)
 
 
 def filter_profession_job(spark: SparkSession, root: str) -> DataFrame:
+    """Actions of users whose profession is exactly engineer or manager."""
     t = _tables(spark, root)
     return filter_profession(t.actions, t.users, ["engineer", "manager"])
 
 
 def filter_city_job(spark: SparkSession, root: str) -> DataFrame:
+    """Actions that took place in the cities named Brisk or Östervik."""
     t = _tables(spark, root)
     return filter_city(t.actions, t.cities, ["Brisk", "Östervik"])
 
 
 def filter_gender_job(spark: SparkSession, root: str) -> DataFrame:
+    """Actions of female users (gender compared trimmed and upper-cased)."""
     t = _tables(spark, root)
     return filter_gender(t.actions, t.users, "F")
 
 
 def filter_keywords_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every action of the sessions that searched for desk lamp or café table."""
     return filter_keywords(_tables(spark, root).actions, ["desk lamp", "café table"])
 
 
 def filter_categories_job(spark: SparkSession, root: str) -> DataFrame:
+    """Actions that click, order or pay in category 3, 7 or 12."""
     return filter_categories(_tables(spark, root).actions, [3, 7, 12])
 
 
@@ -121,24 +129,29 @@ def filter_actions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_clicks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Actions that clicked a product (product id above 0)."""
     return product_clicks(_tables(spark, root).actions)
 
 
 def classify_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Every action labelled click, order or pay (null for none), first match winning."""
     return categories.classify_actions(_tables(spark, root).actions)
 
 
 def join_users(spark: SparkSession, root: str) -> DataFrame:
+    """Every action with its user's attributes; unknown users keep null attributes."""
     t = _tables(spark, root)
     return with_users(t.actions, t.users)
 
 
 def join_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Actions with their city's name and area; actions in unknown cities drop."""
     t = _tables(spark, root)
     return with_cities(t.actions, t.cities)
 
 
 def join_products(spark: SparkSession, root: str) -> DataFrame:
+    """Product clicks with the product's name and seller label; unknown products drop."""
     t = _tables(spark, root)
     return with_products(product_clicks(t.actions), t.products)
 
@@ -154,47 +167,58 @@ def semi_join_categories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explode_category_ids(spark: SparkSession, root: str) -> DataFrame:
+    """One row per category id of every order list and pay list."""
     return categories.explode_category_ids(_tables(spark, root).actions)
 
 
 def category_action_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks, orders and payments per category and action kind over all actions."""
     return categories.category_action_counts(_tables(spark, root).actions)
 
 
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Click, order and payment counts of every category over all actions."""
     return categories.category_counts(_tables(spark, root).actions)
 
 
 def daily_category_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Category click, order and payment counts per load day."""
     return categories.daily_category_counts(_tables(spark, root).actions)
 
 
 def category_counts_by_profession(spark: SparkSession, root: str) -> DataFrame:
+    """Category counts per profession of the acting user (known users only)."""
     t = _tables(spark, root)
     return categories.category_counts_by_profession(t.actions, t.users)
 
 
 def product_action_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Click, order and payment counts per product id over all actions."""
     return categories.product_action_counts(_tables(spark, root).actions)
 
 
 def category_conversion_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: counts, orders per click and payments per order."""
     return categories.category_conversion_rates(_tables(spark, root).actions)
 
 
 def category_session_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Click rows per category and session over all actions."""
     return categories.session_clicks(_tables(spark, root).actions)
 
 
 def category_session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: sessions that clicked, ordered, paid, and both clicked and paid."""
     return categories.category_session_funnel(_tables(spark, root).actions)
 
 
 def category_session_reach_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct sessions that clicked each category."""
     return categories.category_session_reach(_tables(spark, root).actions)
 
 
 def top_search_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 most searched keywords, case and surrounding spaces ignored."""
     return keywords.top_search_keywords(_tables(spark, root).actions, 20)
 
 
@@ -250,26 +274,31 @@ def export_category_report(spark: SparkSession, root: str, url: str | None = Non
 
 
 def area_product_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Product clicks per area and product over all actions."""
     t = _tables(spark, root)
     return areas.area_product_clicks(t.actions, t.cities)
 
 
 def city_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Per area, product and city: clicks, the group's total and the city's share."""
     t = _tables(spark, root)
     return areas.city_shares(t.actions, t.cities)
 
 
 def city_remark(spark: SparkSession, root: str) -> DataFrame:
+    """Per area and product: clicks and a remark on the two leading cities."""
     t = _tables(spark, root)
     return areas.city_remark(t.actions, t.cities)
 
 
 def area_product_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Products ranked 1 to 3 by clicks in each area, ties sharing a rank."""
     t = _tables(spark, root)
     return areas.area_product_rank(t.actions, t.cities, 3)
 
 
 def daily_area_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products ranked 1 to 3 by clicks per load day and area, ties sharing a rank."""
     t = _tables(spark, root)
     return areas.daily_area_top_products(t.actions, t.cities, 3)
 
@@ -284,6 +313,7 @@ def area_top_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_transition_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Direct page-to-page moves within sessions over all actions."""
     return flows.page_transition_counts(_tables(spark, root).actions)
 
 
@@ -301,56 +331,69 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_ad_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every ad-log record with its typed fields and a flag for lines that do not parse."""
     return ads.parse_ad_log(_tables(spark, root).ads_log)
 
 
 def dedupe_ad_log(spark: SparkSession, root: str) -> DataFrame:
+    """The ad log with records delivered twice (same partition and offset) kept once."""
     return ads.dedupe_ad_log(_tables(spark, root).ads_log)
 
 
 def ad_event_date(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid ad record's click time, UTC day and Asia/Shanghai day."""
     return ads.ad_event_dates(_tables(spark, root).ads_log, "Asia/Shanghai")
 
 
 def daily_user_ad_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Valid ad clicks per UTC day, user and ad over the whole log."""
     return ads.daily_user_ad_clicks(_records(spark, root))
 
 
 def ad_blacklist(spark: SparkSession, root: str) -> DataFrame:
+    """Users who clicked one ad more than 100 times on one UTC day."""
     return ads.ad_blacklist(_tables(spark, root).ads_log, ads.DEFAULT_THRESHOLD)
 
 
 def blacklist_user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Blacklisted users with their account attributes, for review."""
     t = _tables(spark, root)
     return ads.blacklist_user_profiles(ads.ad_blacklist(t.ads_log), t.users)
 
 
 def daily_city_ad_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Valid ad clicks per UTC day, area, city and ad, as the lines name them."""
     return ads.daily_city_ad_clicks(_records(spark, root))
 
 
 def area_top_ads(spark: SparkSession, root: str) -> DataFrame:
+    """The three most clicked ads per UTC day and area (ties broken by ad id)."""
     return ads.area_top_ads(_records(spark, root), 3)
 
 
 def ad_clicks_sliding(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks per ad in one-hour windows sliding every ten minutes."""
     return ads.ad_clicks_sliding(_records(spark, root), "1 hour", "10 minutes")
 
 
 def clean_ad_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Daily clicks per ad after removing every blacklisted user's clicks."""
     records = _records(spark, root)
     return ads.clean_ad_clicks(records, ads.blacklist(ads.daily_user_ad_clicks(records)))
 
 
 def ad_log_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Per receiving day: valid records, records received after their click day, and the largest lag."""
     return ads.ad_log_lateness(_records(spark, root))
 
 
 def ad_daily_reach_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct users per UTC day and ad."""
     return ads.ad_daily_reach(_records(spark, root))
 
 
 def area_hourly_ad_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Ad clicks per area and UTC hour of day, with the hour's share of the area."""
     return ads.area_hourly_ad_clicks(_records(spark, root))
 
 

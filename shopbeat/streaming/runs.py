@@ -67,42 +67,49 @@ def stream_state_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Running clicks per UTC day, user and ad after the whole log has streamed through."""
     folder = _folder(spark, "stream_daily_clicks")
     _drain(jobs.run_daily_clicks(_source(spark, root), folder, trigger=jobs.DRAIN))
     return jobs.read_daily_counters(spark, folder)
 
 
 def stream_daily_city_ad_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Running clicks per UTC day, area, city and ad after the whole log has streamed through."""
     folder = _folder(spark, "stream_daily_city_ad_clicks")
     _drain(jobs.run_city_clicks(_source(spark, root), folder, trigger=jobs.DRAIN))
     return jobs.read_city_counters(spark, folder)
 
 
 def stream_area_top_ads(spark: SparkSession, root: str) -> DataFrame:
+    """The published top-3 ads per UTC day and area after the whole log has streamed through."""
     folder = _folder(spark, "stream_area_top_ads")
     _drain(jobs.run_area_top_ads(_source(spark, root), folder, trigger=jobs.DRAIN))
     return jobs.read_area_ranking(spark, folder)
 
 
 def stream_ad_clicks_sliding(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks per ad in sliding one-hour windows, with a watermark that drops late clicks."""
     folder = _folder(spark, "stream_ad_clicks_sliding")
     _drain(jobs.run_sliding_clicks(_source(spark, root), folder, trigger=jobs.DRAIN))
     return jobs.read_sliding_counters(spark, folder)
 
 
 def stream_file_sink(spark: SparkSession, root: str) -> DataFrame:
+    """The parsed valid clicks the stream archived to files (copies included)."""
     folder = _folder(spark, "stream_file_sink")
     _drain(jobs.run_archive(_source(spark, root), folder, trigger=jobs.DRAIN))
     return _read(spark, folder, ARCHIVE)
 
 
 def stream_ad_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The unreadable records the stream diverted to its quarantine, with the reason."""
     folder = _folder(spark, "stream_ad_quarantine")
     _drain(jobs.run_quarantine(_source(spark, root), folder, trigger=jobs.DRAIN))
     return _read(spark, folder, QUARANTINE)
 
 
 def stream_dedupe_ad_log(spark: SparkSession, root: str) -> DataFrame:
+    """The topic records the stream passed on, each partition and offset once."""
     folder = _folder(spark, "stream_dedupe_ad_log")
     _drain(jobs.run_dedupe(_source(spark, root), folder, trigger=jobs.DRAIN))
     return _read(spark, folder, schemas.AD_LOG)
