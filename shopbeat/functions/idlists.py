@@ -9,8 +9,6 @@ are kept, so each occurrence counts.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A base-10 integer, with an optional sign.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # One list element that is an id: between commas (or the ends), spaces around it.
 # Up to 18 digits, so every match fits a long.
 ID_ELEMENT = r"(?:^|,) *([+-]?[0-9]{1,18}) *(?=,|$)"
