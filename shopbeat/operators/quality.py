@@ -44,12 +44,12 @@ def validate_actions(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_validated(actions: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write the clean rows and the quarantine to their tables; return the quarantine.
+    """Write the clean rows and the quarantine to two new tables; return the quarantine.
 
     Each table is written by its own scan of ``actions``; both scans read
     only the action columns and keep the rows streaming through one stage.
     """
     clean, quarantine = validate_actions(actions)
-    clean.write.mode("overwrite").parquet(clean_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    clean.write.parquet(clean_path)
+    quarantine.write.parquet(quarantine_path)
     return actions.sparkSession.read.parquet(quarantine_path).select(*actions.columns, "reason")

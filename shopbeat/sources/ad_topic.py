@@ -70,7 +70,7 @@ def ad_lines(clicks: DataFrame) -> DataFrame:
 
 
 def write_ad_log(lines: DataFrame, path: str | None = None, format: str = "text", **options) -> None:
-    """Publish encoded lines to a topic (``format="kafka"``) or a text folder.
+    """Publish encoded lines to a topic (``format="kafka"``) or a new text folder.
 
     Kafka records get the line as value and ``<part>:<offset>`` of the source
     record as key, so a consumer can trace a line back to its origin.
@@ -85,7 +85,7 @@ def write_ad_log(lines: DataFrame, path: str | None = None, format: str = "text"
             writer = writer.option(key, value)
         writer.save()
         return
-    writer = lines.select("line").write.mode("overwrite").format(format)
+    writer = lines.select("line").write.format(format)
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.save(path)

@@ -108,8 +108,8 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
 
 
 def store_partitioned(df: DataFrame, path: str, partition_by: str) -> None:
-    """Write ``df`` to a Parquet folder partitioned by one column, replacing it."""
-    df.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    """Write ``df`` to a new Parquet folder partitioned by one column (fails if it exists)."""
+    df.write.partitionBy(partition_by).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:

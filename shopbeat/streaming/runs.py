@@ -126,7 +126,7 @@ def stream_clean_ad_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Valid clicks of users not on the blacklist computed beforehand over the whole log."""
     folder = _folder(spark, "stream_clean_ad_clicks")
     listed_path = f"{folder}/blacklist"
-    ad_blacklist(read_table(spark, root, "ads_log")).write.mode("overwrite").parquet(listed_path)
+    ad_blacklist(read_table(spark, root, "ads_log")).write.parquet(listed_path)
     listed = spark.read.parquet(listed_path)
     _drain(jobs.run_clean_clicks(_source(spark, root), listed, folder, trigger=jobs.DRAIN))
     return _read(spark, folder, ARCHIVE)
