@@ -252,9 +252,13 @@ def all_category_sessions(spark: SparkSession, root: str) -> DataFrame:
     return _session_report(spark, root, only_top=False, n=100)
 
 
-def offline_task_run(spark: SparkSession, root: str) -> DataFrame:
-    """Both offline reports under one new task id; returns the category rows written."""
-    return offline.offline_task_run(_tables(spark, root), _results(spark))
+def offline_task_run(spark: SparkSession, root: str, document: str | None = None) -> DataFrame:
+    """Both offline reports under one new task id; returns the category rows written.
+
+    ``document`` is a condition document (see :class:`Conditions`); the
+    standing one is used without it.
+    """
+    return offline.offline_task_run(_tables(spark, root), _results(spark), conditions=document)
 
 
 def export_category_report(spark: SparkSession, root: str, url: str | None = None,

@@ -268,3 +268,19 @@ def test_page_moves_do_not_depend_on_the_time_slices(spark):
     by_slice = {n: spark_rows(page_transition_counts(df, slice_chars=n)) for n in (10, 13, 16, 19)}
     assert by_slice[10] == by_slice[13] == by_slice[16] == by_slice[19]
     assert by_slice[13] == [(1, 2, 1), (1, 4, 1), (2, 2, 1), (2, 3, 1), (3, 1, 1), (4, 5, 1), (6, 7, 1)]
+
+
+def test_condition_document_read_from_a_properties_text():
+    from shopbeat.operators.conditions import document_from_properties
+
+    text = (
+        "# report settings\n"
+        'condition.params.json={startDate:"2018-11-01", \\\n'
+        '  endDate:"2019-12-28", \\\n'
+        '  startAge: "20", endAge: "50", professionals: "", city: "", gender:"", keywords:"", \\\n'
+        '  categoryIds:"", targetPageFlow:"1,2,3"}\n'
+        "other.key=1\n"
+    )
+    c = Conditions.from_document(document_from_properties(text))
+    assert (c.start_date, c.end_date, c.start_age, c.end_age) == (dt.date(2018, 11, 1), dt.date(2019, 12, 28), 20, 50)
+    assert c.page_flow == (1, 2, 3) and not c.keywords
