@@ -235,8 +235,11 @@ def top_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def _session_report(spark: SparkSession, root: str, only_top: bool, n: int) -> DataFrame:
     kept = _default_filtered(_tables(spark, root))
-    top = offline.top_categories(kept, 10).checkpoint(eager=True) if only_top else None
-    report = offline.session_report(kept, top, n).checkpoint(eager=True)
+    if only_top:
+        _, sessions = offline.category_and_session_reports(kept, 10, n)
+        report = sessions.checkpoint(eager=True)
+    else:
+        report = offline.session_report(kept, None, n).checkpoint(eager=True)
     offline.append_report(report.select("category_id", "session_id", "click_count"),
                           f"{_results(spark)}/category_session_top", offline.new_task_id())
     return report
