@@ -92,12 +92,14 @@ def test_click_wins_over_order_list(spark):
 
 
 def test_messy_list_counts_only_integers_and_keeps_repeats(spark):
+    # deliberately malformed id lists, made up for the test
     df = actions(spark, {"order_category_ids": "1,1,,x,"}, {"pay_category_ids": " 7 , 8x,9"})
     got = {tuple(r) for r in categories.category_counts(df).collect()}
     assert got == {(1, 0, 2, 0), (7, 0, 0, 1), (9, 0, 0, 1)}
 
 
 def test_id_list_edge_values(spark):
+    # deliberately malformed id lists, made up for the test
     df = spark.createDataFrame([("1,1,,x,",), ("",), (None,), (" 12 ,-3,+4",), ("5 6,7",)], "s string")
     got = [r[0] for r in df.select(id_list("s")).collect()]
     assert got == [[1, 1], [], [], [12, -3, 4], [7]]
@@ -209,6 +211,7 @@ def test_condition_document_relaxed_form():
 def test_typed_binding_of_malformed_times(spark):
     from shopbeat.sources.tables import typed_actions
 
+    # deliberately malformed times and dates, made up for the test
     df = actions(spark, {"action_time": "2019/12/01 10:00:00"}, {"action_time": "2019-12-01T10:00:00"},
                  {"action_time": ""}, {"action_time": None}, {"action_time": "2019-02-30 10:00:00"},
                  {"action_time": "2019-12-01 23:59:59", "date": "2019-13-01"})
