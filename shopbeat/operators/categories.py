@@ -86,20 +86,21 @@ def explode_ids(df: DataFrame, column: str, alias: str = "id") -> DataFrame:
 
 
 def explode_category_ids(actions: DataFrame) -> DataFrame:
-    """One row per id of each row's order list and pay list, as stored order of rows.
+    """One row per id of each row's order list and pay list, whatever the row's kind.
 
-    Unlike the counters, both lists of every row are exploded whatever the
-    row's kind.
+    One scan: each row becomes its two named lists, and each list its ids.
     """
-    orders = actions.select(
-        "session_id", "action_time", F.lit(ORDER).alias("list_name"),
-        F.explode(id_list("order_category_ids")).alias("category_id"),
+    lists = actions.select(
+        "session_id", "action_time",
+        F.explode(F.array(
+            F.struct(F.lit(ORDER).alias("list_name"), id_list("order_category_ids").alias("ids")),
+            F.struct(F.lit(PAY).alias("list_name"), id_list("pay_category_ids").alias("ids")),
+        )).alias("_list"),
     )
-    pays = actions.select(
-        "session_id", "action_time", F.lit(PAY).alias("list_name"),
-        F.explode(id_list("pay_category_ids")).alias("category_id"),
+    return lists.select(
+        "session_id", "action_time", F.col("_list.list_name").alias("list_name"),
+        F.explode("_list.ids").alias("category_id"),
     )
-    return orders.unionByName(pays)
 
 
 def _pivot_counts(items: DataFrame, keys: list[str]) -> DataFrame:
