@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..operators.ads import DEFAULT_THRESHOLD
 from ..streaming.jobs import DAILY_COUNTS, MEMBERS
-from ..streaming.sinks import read_batches_or_empty, write_batch
+from ..streaming.sinks import compact, compact_members, read_batches_or_empty, write_batch
 
 KEYS = ["date", "user_id", "ad_id"]
 
@@ -65,3 +65,16 @@ def merge_blacklist(increment: DataFrame, counter_table: str, blacklist_table: s
     )
     write_batch(fresh, blacklist_table, increment_id)
     return stored_blacklist(spark, blacklist_table)
+
+
+def compact_counters(spark: SparkSession, table: str, upto_increment: int) -> bool:
+    """Snapshot the counter table's sums up to an applied increment (see ``sinks.compact``)."""
+    return compact(
+        spark, table, DAILY_COUNTS, upto_increment,
+        lambda rows: rows.groupBy(*KEYS).agg(F.sum("click_count").cast("long").alias("click_count")),
+    )
+
+
+def compact_blacklist(spark: SparkSession, table: str, upto_increment: int) -> bool:
+    """Snapshot the blacklist up to an applied increment."""
+    return compact_members(spark, table, MEMBERS, upto_increment)

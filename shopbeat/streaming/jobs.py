@@ -33,7 +33,16 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions import utc_date
 from ..operators.ads import DEFAULT_THRESHOLD, ad_clicks, bad_ad_records, top_area_ads
 from ..sources.tables import replace_partitions
-from .sinks import distinct_members, latest_of, latest_values, read_batches, read_batches_or_empty, write_batch
+from .sinks import (
+    compact_latest,
+    compact_members,
+    distinct_members,
+    latest_of,
+    latest_values,
+    read_batches,
+    read_batches_or_empty,
+    write_batch,
+)
 
 DEFAULT_TRIGGER = "5 seconds"
 
@@ -224,6 +233,16 @@ def run_blacklist(records: DataFrame, folder: str, threshold: int = DEFAULT_THRE
     )
 
 
+def compact_blacklist_job(spark: SparkSession, folder: str, upto_batch: int) -> None:
+    """Snapshot the counters and the blacklist of :func:`run_blacklist` up to a committed batch.
+
+    Later reads (and the job's own blacklist checks) then skip every batch
+    partition the snapshot covers. Pass a batch the stream has committed.
+    """
+    compact_latest(spark, f"{folder}/counters", DAILY_COUNTS, ["date", "user_id", "ad_id"], upto_batch)
+    compact_members(spark, f"{folder}/blacklist", MEMBERS, upto_batch)
+
+
 def read_blacklist(spark: SparkSession, folder: str) -> DataFrame:
     """The users listed by :func:`run_blacklist`, each once."""
     return distinct_members(spark, f"{folder}/blacklist", MEMBERS)

@@ -5,6 +5,13 @@ writes a batch into its own ``batch_id`` partition with dynamic partition
 overwrite, so writing the same batch twice leaves the table unchanged.
 Running counters are read back with the latest value per key; since a key's
 running count only grows, that value is also its largest.
+
+A table gains one partition per micro-batch. Compaction writes the table's
+value up to a batch into a new snapshot folder beside it
+(``<table>_snapshots/upto_batch=<n>``); readers then take the newest
+snapshot plus the batches after it, so older batch partitions are no longer
+read. Nothing is deleted: old partitions can be removed by the storage's
+retention policy once a snapshot covers them.
 """
 
 from __future__ import annotations
@@ -40,9 +47,71 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
 
 
+SNAPSHOT_COLUMN = "upto_batch"
+
+
+def snapshots_path(path: str) -> str:
+    """The folder that holds the compacted snapshots of the table at ``path``."""
+    return f"{path.rstrip('/')}_snapshots"
+
+
+def _newest_snapshot(spark: SparkSession, path: str, schema: T.StructType):
+    snapshot_schema = T.StructType(list(schema.fields) + [T.StructField(SNAPSHOT_COLUMN, T.LongType())])
+    try:
+        snapshots = spark.read.schema(snapshot_schema).parquet(snapshots_path(path))
+        upto = snapshots.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+    except AnalysisException:
+        return None, None
+    if upto is None:
+        return None, None
+    rows = (
+        snapshots.where(F.col(SNAPSHOT_COLUMN) == upto)
+        .select(*schema.fieldNames())
+        .withColumn(BATCH_COLUMN, F.lit(upto).cast("long"))
+    )
+    return rows, upto
+
+
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All batch partitions of a sink table, with their ``batch_id``."""
-    return spark.read.schema(_with_batch(schema)).parquet(path)
+    """The batch partitions of a sink table, with their ``batch_id``.
+
+    When the table was compacted, the newest snapshot stands in for every
+    batch it covers (its rows carry the snapshot's batch id) and only later
+    batch partitions are read.
+    """
+    batches = spark.read.schema(_with_batch(schema)).parquet(path)
+    snapshot, upto = _newest_snapshot(spark, path, schema)
+    if snapshot is None:
+        return batches
+    return snapshot.unionByName(batches.where(F.col(BATCH_COLUMN) > upto))
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType, upto_batch: int, combine) -> bool:
+    """Write the table's value up to ``upto_batch`` as a new snapshot.
+
+    ``combine`` turns the batch rows (with ``batch_id``) into the table's
+    value, e.g. the latest row per key. Only batches already committed may
+    be compacted. Returns False when that snapshot already exists.
+    """
+    target = f"{snapshots_path(path)}/{SNAPSHOT_COLUMN}={upto_batch}"
+    current = read_batches(spark, path, schema).where(F.col(BATCH_COLUMN) <= upto_batch)
+    try:
+        combine(current).select(*schema.fieldNames()).write.parquet(target)
+    except AnalysisException as err:
+        if "PATH_ALREADY_EXISTS" in str(err) or "already exists" in str(err):
+            return False
+        raise
+    return True
+
+
+def compact_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], upto_batch: int) -> bool:
+    """Compact a table of running values: keep the latest row per key."""
+    return compact(spark, path, schema, upto_batch, lambda rows: latest_of(rows, keys, schema))
+
+
+def compact_members(spark: SparkSession, path: str, schema: T.StructType, upto_batch: int) -> bool:
+    """Compact a membership table such as a blacklist: keep each member once."""
+    return compact(spark, path, schema, upto_batch, lambda rows: rows.select(*schema.fieldNames()).distinct())
 
 
 def latest_of(batches: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:

@@ -150,3 +150,18 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, root, name):
 def test_category_kinds_are_exclusive(spark, root):
     kinds = categories.classify_actions(ShopTables(spark, root).actions).groupBy("action_kind").count()
     assert {r[0] for r in kinds.collect()} <= {"click", "order", "pay", None}
+
+
+def test_counter_compaction_keeps_sums_and_repeated_increments_idempotent(spark, root):
+    from shopbeat.plans.ad_state import compact_counters, stored_counters
+
+    records = ads.ad_records(ShopTables(spark, root).ads_log)
+    cut = F.lit("2019-12-20 00:00:00").cast("timestamp")
+    first = ads.daily_user_ad_clicks(records.where(F.col("received_at") < cut))
+    second = ads.daily_user_ad_clicks(records.where(F.col("received_at") >= cut))
+    table = f"{tempfile.mkdtemp(prefix='state-')}/counters"
+    upsert_counters(first, table, 0)
+    assert compact_counters(spark, table, 0)
+    upsert_counters(second, table, 1)
+    upsert_counters(first, table, 0)  # an old increment applied again changes nothing
+    assert spark_rows(stored_counters(spark, table)) == spark_rows(ads.daily_user_ad_clicks(records))

@@ -169,3 +169,26 @@ def test_watermarked_daily_counters_equal_batch_for_in_order_clicks(spark, log):
                               watermark="3 days"))
     expected = ads.daily_user_ad_clicks(ordered)
     assert spark_rows(jobs.read_daily_counters(spark, folder)) == spark_rows(expected)
+
+
+def test_compaction_keeps_every_read_and_later_batches_build_on_it(spark, log):
+    from shopbeat.streaming.sinks import read_batches, snapshots_path
+
+    pieces = split_log(spark, log, 3)
+    source = tempfile.mkdtemp(prefix="source-")
+    folder = tempfile.mkdtemp(prefix="job-")
+    copy_into(spark, pieces[0], source, "f0")
+    copy_into(spark, pieces[1], source, "f1")
+    _drain(jobs.run_blacklist(stream_from(spark, source), folder, threshold=2, trigger=jobs.DRAIN))
+    before = (spark_rows(jobs.read_daily_counters(spark, folder)), spark_rows(jobs.read_blacklist(spark, folder)))
+    last = read_batches(spark, f"{folder}/counters", jobs.DAILY_COUNTS).agg(F.max("batch_id")).first()[0]
+    jobs.compact_blacklist_job(spark, folder, last)
+    jobs.compact_blacklist_job(spark, folder, last)  # a second compaction of the same batch changes nothing
+    assert spark.read.parquet(snapshots_path(f"{folder}/counters")).count() == len(before[0])
+    after = (spark_rows(jobs.read_daily_counters(spark, folder)), spark_rows(jobs.read_blacklist(spark, folder)))
+    assert after == before
+    copy_into(spark, pieces[2], source, "f2")
+    _drain(jobs.run_blacklist(stream_from(spark, source), folder, threshold=2, trigger=jobs.DRAIN))
+    expected = ads.daily_user_ad_clicks(ads.ad_records(log))
+    assert spark_rows(jobs.read_daily_counters(spark, folder)) == spark_rows(expected)
+    assert spark_rows(jobs.read_blacklist(spark, folder)) == spark_rows(ads.blacklist(expected, 2))
