@@ -32,9 +32,24 @@ ARCHIVE = T.StructType([
 QUARANTINE = T.StructType(list(schemas.AD_LOG.fields) + [T.StructField("reason", T.StringType())])
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session for a new stream whose state is split into ``state_partitions``.
+
+    A stream fixes its number of state partitions when its checkpoint is
+    created, from ``spark.sql.shuffle.partitions``. The runs here start
+    fresh checkpoints, so they size the state to the cluster's parallelism
+    in a session of their own, leaving the caller's settings untouched.
+    """
+    session = spark.newSession()
+    parts = state_partitions or max(1, spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.shuffle.partitions", str(parts))
+    return session
+
+
 def _source(spark: SparkSession, root: str) -> DataFrame:
     # a file stream reads a folder; the glob picks the log's file out of the table folder
-    return read_ad_stream(spark, root, pathGlobFilter=table_path("", "ads_log").lstrip("/"))
+    session = stream_session(spark)
+    return read_ad_stream(session, root, pathGlobFilter=table_path("", "ads_log").lstrip("/"))
 
 
 def _drain(query) -> None:
@@ -127,6 +142,7 @@ def stream_clean_ad_clicks(spark: SparkSession, root: str) -> DataFrame:
     folder = _folder(spark, "stream_clean_ad_clicks")
     listed_path = f"{folder}/blacklist"
     ad_blacklist(read_table(spark, root, "ads_log")).write.parquet(listed_path)
-    listed = spark.read.parquet(listed_path)
-    _drain(jobs.run_clean_clicks(_source(spark, root), listed, folder, trigger=jobs.DRAIN))
+    source = _source(spark, root)
+    listed = source.sparkSession.read.parquet(listed_path)
+    _drain(jobs.run_clean_clicks(source, listed, folder, trigger=jobs.DRAIN))
     return _read(spark, folder, ARCHIVE)
