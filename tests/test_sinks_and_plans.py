@@ -165,3 +165,12 @@ def test_counter_compaction_keeps_sums_and_repeated_increments_idempotent(spark,
     upsert_counters(second, table, 1)
     upsert_counters(first, table, 0)  # an old increment applied again changes nothing
     assert spark_rows(stored_counters(spark, table)) == spark_rows(ads.daily_user_ad_clicks(records))
+
+
+def test_catalog_table_reads_back_bound_to_the_schema(spark, root):
+    from shopbeat.sources.tables import read_catalog_table
+
+    reports.load_action_table(spark, root)
+    stored = read_catalog_table(spark, "user_visit_action", "shopbeat")
+    assert stored.columns == schemas.ACTION_COLUMNS
+    assert spark_rows(stored) == spark_rows(ShopTables(spark, root).actions)
