@@ -166,28 +166,35 @@ def session_clicks(actions: DataFrame) -> DataFrame:
     )
 
 
-def category_session_funnel(actions: DataFrame) -> DataFrame:
+def category_session_funnel(actions: DataFrame, by_day: bool = False) -> DataFrame:
     """Per category, distinct sessions that clicked, ordered, paid, and clicked and paid.
 
     Items are first reduced to one row per category and session with three
     flags, then summed per category: two aggregations over pre-reduced rows
-    instead of four distinct counts.
+    instead of four distinct counts. With ``by_day`` the funnel is kept per
+    load day (rows with an invalid date drop) and sessions are counted
+    within each day.
     """
+    if by_day:
+        dated = actions.withColumn("_day", calendar_date("date")).where(F.col("_day").isNotNull())
+        items, keys = category_items(dated, "_day", "session_id"), ["_day"]
+    else:
+        items, keys = category_items(actions, "session_id"), []
     per_session = (
-        category_items(actions, "session_id")
-        .groupBy("category_id", "session_id")
+        items.groupBy(*keys, "category_id", "session_id")
         .agg(
             F.max((F.col("action_kind") == CLICK).cast("int")).alias("_c"),
             F.max((F.col("action_kind") == ORDER).cast("int")).alias("_o"),
             F.max((F.col("action_kind") == PAY).cast("int")).alias("_p"),
         )
     )
-    return per_session.groupBy("category_id").agg(
+    funnel = per_session.groupBy(*keys, "category_id").agg(
         F.sum("_c").cast("long").alias("clicked_sessions"),
         F.sum("_o").cast("long").alias("ordered_sessions"),
         F.sum("_p").cast("long").alias("paid_sessions"),
         F.sum(F.col("_c") * F.col("_p")).cast("long").alias("click_pay_sessions"),
     )
+    return funnel.withColumnRenamed("_day", "date") if by_day else funnel
 
 
 def category_session_reach(actions: DataFrame, relative_error: float = 0.01) -> DataFrame:

@@ -212,6 +212,11 @@ def category_session_funnel(spark: SparkSession, root: str) -> DataFrame:
     return categories.category_session_funnel(_tables(spark, root).actions)
 
 
+def daily_category_session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per load day and category: sessions that clicked, ordered, paid, and both clicked and paid."""
+    return categories.category_session_funnel(_tables(spark, root).actions, by_day=True)
+
+
 def category_session_reach_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct sessions that clicked each category."""
     return categories.category_session_reach(_tables(spark, root).actions)

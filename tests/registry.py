@@ -31,6 +31,7 @@ JOBS = {
     "category_session_clicks": reports.category_session_clicks,
     "category_conversion_rates": reports.category_conversion_rates,
     "category_session_funnel": reports.category_session_funnel,
+    "daily_category_session_funnel": reports.daily_category_session_funnel,
     "category_session_reach_approx": reports.category_session_reach_approx,
     "top_search_keywords": reports.top_search_keywords,
     "top_categories": reports.top_categories,
