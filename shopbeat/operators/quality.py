@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import has_bad_element, is_wall_clock
 
@@ -43,13 +44,30 @@ def validate_actions(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def write_validated(actions: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write the clean rows and the quarantine to two new tables; return the quarantine.
+OUTCOME = "outcome"
+CLEAN = "clean"
 
-    Each table is written by its own scan of ``actions``; both scans read
-    only the action columns and keep the rows streaming through one stage.
+
+def write_validated(actions: DataFrame, folder: str) -> DataFrame:
+    """Write the clean rows and the quarantine in one pass; return the quarantine.
+
+    Rows are tagged once and written partitioned by outcome: the clean action
+    table is the ``outcome=clean`` folder, the quarantine the ``bad_time``
+    and ``bad_list`` folders (see :func:`read_clean` and
+    :func:`read_quarantine`). One scan of the actions feeds both tables.
     """
-    clean, quarantine = validate_actions(actions)
-    clean.write.parquet(clean_path)
-    quarantine.write.parquet(quarantine_path)
-    return actions.sparkSession.read.parquet(quarantine_path).select(*actions.columns, "reason")
+    tagged = actions.withColumn(OUTCOME, F.coalesce(quality_reason(), F.lit(CLEAN)))
+    tagged.write.partitionBy(OUTCOME).parquet(folder)
+    return read_quarantine(actions.sparkSession, folder, actions.schema)
+
+
+def read_clean(spark, folder: str, schema) -> DataFrame:
+    """The clean action table written by :func:`write_validated`."""
+    return spark.read.schema(schema).parquet(f"{folder}/{OUTCOME}={CLEAN}")
+
+
+def read_quarantine(spark, folder: str, schema) -> DataFrame:
+    """The quarantined rows written by :func:`write_validated`, with their ``reason``."""
+    fields = list(schema.fields) + [T.StructField(OUTCOME, T.StringType())]
+    tagged = spark.read.schema(T.StructType(fields)).parquet(folder)
+    return tagged.where(F.col(OUTCOME) != CLEAN).select(*schema.fieldNames(), F.col(OUTCOME).alias("reason"))

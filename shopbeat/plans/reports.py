@@ -78,7 +78,7 @@ def dedupe_actions(spark: SparkSession, root: str) -> DataFrame:
 def validate_actions(spark: SparkSession, root: str) -> DataFrame:
     """Write clean actions and the quarantine to their tables; return the quarantine."""
     folder = run_folder(spark, "validate_actions")
-    return quality.write_validated(_tables(spark, root).actions, f"{folder}/clean", f"{folder}/quarantine")
+    return quality.write_validated(_tables(spark, root).actions, f"{folder}/validated")
 
 
 # --- filters and joins ---------------------------------------------------------------------

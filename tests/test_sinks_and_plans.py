@@ -59,12 +59,18 @@ def test_reload_replaces_only_chosen_dates(spark, root):
 
 
 def test_validation_writes_clean_and_quarantine_tables(spark, root):
-    quarantine = reports.validate_actions(spark, root)
-    total = ShopTables(spark, root).actions.count()
-    clean_paths = [p for p in quarantine.inputFiles()]
-    assert clean_paths
+    from shopbeat.operators import quality
+
+    actions = ShopTables(spark, root).actions
+    folder = f"{tempfile.mkdtemp(prefix='validated-')}/out"
+    quarantine = quality.write_validated(actions, folder)
+    clean = quality.read_clean(spark, folder, actions.schema)
     assert set(r["reason"] for r in quarantine.select("reason").distinct().collect()) <= {"bad_time", "bad_list"}
-    assert quarantine.count() < total
+    assert clean.columns == schemas.ACTION_COLUMNS
+    assert spark_rows(clean.unionByName(quarantine.drop("reason"))) == spark_rows(actions)
+    expected_clean, expected_bad = quality.validate_actions(actions)
+    assert spark_rows(clean) == spark_rows(expected_clean)
+    assert spark_rows(quarantine) == spark_rows(expected_bad)
 
 
 def test_jdbc_appends_by_position_and_raises_on_a_failed_insert(spark):
