@@ -123,10 +123,15 @@ def ad_clicks_sliding(records: DataFrame, size: str = "1 hour", slide: str = "10
     )
 
 
-def clean_ad_clicks(records: DataFrame, listed: DataFrame) -> DataFrame:
-    """Clicks per UTC day and ad after removing every listed user's records."""
-    kept = records.join(listed.select("user_id"), "user_id", "left_anti")
-    return kept.groupBy("date", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
+def clean_ad_clicks(counts: DataFrame, listed: DataFrame) -> DataFrame:
+    """Clicks per UTC day and ad after removing every listed user's clicks.
+
+    ``counts`` are the daily per-user, per-ad counts (the blacklist's own
+    input), so the anti join runs on aggregated rows and the log is scanned
+    once for both the blacklist and this report.
+    """
+    kept = counts.join(listed.select("user_id"), "user_id", "left_anti")
+    return kept.groupBy("date", "ad_id").agg(F.sum("click_count").cast("long").alias("click_count"))
 
 
 def ad_log_lateness(records: DataFrame) -> DataFrame:

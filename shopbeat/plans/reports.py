@@ -390,8 +390,8 @@ def ad_clicks_sliding(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_ad_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Daily clicks per ad after removing every blacklisted user's clicks."""
-    records = _records(spark, root)
-    return ads.clean_ad_clicks(records, ads.blacklist(ads.daily_user_ad_clicks(records)))
+    counts = ads.daily_user_ad_clicks(_records(spark, root))
+    return ads.clean_ad_clicks(counts, ads.blacklist(counts))
 
 
 def ad_log_lateness(spark: SparkSession, root: str) -> DataFrame:
