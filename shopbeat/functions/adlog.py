@@ -26,14 +26,26 @@ LINE_PATTERN = rf"^{_INT} [^ ]* [^ ]* {_INT} {_INT}(?: .*)?$"
 # Fields kept by a split: the five of a click and the rest of the line.
 _SPLIT_LIMIT = 6
 
+# The largest epoch-millisecond value a Spark timestamp can hold, either side of 1970.
+MAX_EPOCH_MILLIS = 9_223_372_036_854_775
+
 
 def _col(column) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def _time_in_range(line: Column) -> Column:
+    millis = F.try_element_at(F.split(line, " ", 2), F.lit(1)).try_cast("long")
+    return millis.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS)
+
+
 def is_valid_line(line="line") -> Column:
-    """True when the line parses; false for null, empty and malformed lines."""
-    return F.coalesce(_col(line).rlike(LINE_PATTERN), F.lit(False))
+    """True when the line parses; false for null, empty and malformed lines.
+
+    A click time too far from 1970 for a timestamp counts as malformed.
+    """
+    line = _col(line)
+    return F.coalesce(line.rlike(LINE_PATTERN) & _time_in_range(line), F.lit(False))
 
 
 def bad_reason(line="line") -> Column:
@@ -42,7 +54,7 @@ def bad_reason(line="line") -> Column:
     return (
         F.when(line.isNull() | (line == ""), F.lit(EMPTY_LINE))
         .when(F.size(F.split(line, " ", _SPLIT_LIMIT)) < 5, F.lit(TOO_FEW_FIELDS))
-        .when(~line.rlike(LINE_PATTERN), F.lit(BAD_NUMBER))
+        .when(~is_valid_line(line), F.lit(BAD_NUMBER))
     )
 
 

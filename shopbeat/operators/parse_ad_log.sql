@@ -2,7 +2,8 @@
 WITH parsed AS (SELECT *, string_split(line, ' ') AS f FROM ads_log),
 flagged AS (
     SELECT *, NOT (line IS NOT NULL AND len(f) >= 5
-      AND regexp_full_match(f[1], '[+-]?[0-9]+') AND regexp_full_match(f[4], '[+-]?[0-9]+') AND regexp_full_match(f[5], '[+-]?[0-9]+')) AS is_bad
+      AND regexp_full_match(f[1], '[+-]?[0-9]{1,18}') AND regexp_full_match(f[4], '[+-]?[0-9]{1,18}') AND regexp_full_match(f[5], '[+-]?[0-9]{1,18}')
+      AND abs(TRY_CAST(f[1] AS BIGINT)) <= 9223372036854775) AS is_bad
     FROM parsed
 )
 SELECT topic_part, log_offset, is_bad,

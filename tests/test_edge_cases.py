@@ -287,3 +287,11 @@ def test_condition_document_read_from_a_properties_text():
     c = Conditions.from_document(document_from_properties(text))
     assert (c.start_date, c.end_date, c.start_age, c.end_age) == (dt.date(2018, 11, 1), dt.date(2019, 12, 28), 20, 50)
     assert c.page_flow == (1, 2, 3) and not c.keywords
+
+
+def test_click_time_out_of_timestamp_range_is_a_bad_number(spark):
+    # made-up log lines for the test: epoch values beyond what a timestamp holds
+    log = ad_log(spark, "999999999999999999 a b 2 3", "-999999999999999999 a b 2 3", "1575158400000 a b 2 3")
+    rows = ads.parse_ad_log(log).orderBy("log_offset").collect()
+    assert [r["is_bad"] for r in rows] == [True, True, False]
+    assert [r["reason"] for r in ads.bad_ad_records(log).collect()] == ["bad_number", "bad_number"]
