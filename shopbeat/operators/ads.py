@@ -136,7 +136,8 @@ def clean_ad_clicks(counts: DataFrame, listed: DataFrame) -> DataFrame:
 
 def ad_log_lateness(records: DataFrame) -> DataFrame:
     """Per UTC receiving day: records, records that arrived after their click day, and the largest lag."""
-    lag = (F.unix_micros("received_at") - F.col("event_millis") * 1000) / F.lit(1_000_000.0)
+    # in seconds as doubles: a click time far from 1970 cannot overflow the difference
+    lag = F.unix_micros("received_at") / F.lit(1_000_000.0) - F.col("event_millis") / F.lit(1_000.0)
     return (
         records.withColumn("received_date", utc_date("received_at"))
         .groupBy("received_date")
