@@ -180,3 +180,30 @@ def test_catalog_table_reads_back_bound_to_the_schema(spark, root):
     stored = read_catalog_table(spark, "user_visit_action", "shopbeat")
     assert stored.columns == schemas.ACTION_COLUMNS
     assert spark_rows(stored) == spark_rows(ShopTables(spark, root).actions)
+
+
+def _session_cut(spark, root):
+    actions = reports.filter_actions_job(spark, root)
+    return offline.session_report(actions, None, 100)
+
+
+PER_GROUP_CUTS = {
+    "area_top_products": lambda spark, root: reports.area_top_products(spark, root),
+    "area_product_rank": lambda spark, root: reports.area_product_rank(spark, root),
+    "area_top_ads": lambda spark, root: reports.area_top_ads(spark, root),
+    "session_report": _session_cut,
+}
+
+
+@pytest.mark.parametrize("name", sorted(PER_GROUP_CUTS))
+def test_per_group_cuts_limit_rows_before_the_shuffle(spark, root, name):
+    df = PER_GROUP_CUTS[name](spark, root)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
+
+
+def test_date_bounds_and_columns_reach_the_scan(spark, root):
+    df = reports.filter_actions_job(spark, root).select("session_id")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(date,2018-11-01)" in plan and "LessThan(date,2019-12-28)" in plan
+    assert "ReadSchema: struct<date:string,user_id:bigint,session_id:string>" in plan
