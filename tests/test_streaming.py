@@ -192,3 +192,14 @@ def test_compaction_keeps_every_read_and_later_batches_build_on_it(spark, log):
     expected = ads.daily_user_ad_clicks(ads.ad_records(log))
     assert spark_rows(jobs.read_daily_counters(spark, folder)) == spark_rows(expected)
     assert spark_rows(jobs.read_blacklist(spark, folder)) == spark_rows(ads.blacklist(expected, 2))
+
+
+def test_bounded_dedupe_drops_copies_that_arrive_within_the_horizon(spark, log):
+    source = tempfile.mkdtemp(prefix="source-")
+    folder = tempfile.mkdtemp(prefix="job-")
+    # every record delivered again in a later micro-batch
+    log.coalesce(1).write.parquet(f"{source}/a")
+    log.coalesce(1).write.parquet(f"{source}/b")
+    _drain(jobs.run_daily_clicks(stream_from(spark, source), folder, trigger=jobs.DRAIN, dedupe_horizon="30 days"))
+    expected = ads.daily_user_ad_clicks(ads.ad_records(log))
+    assert spark_rows(jobs.read_daily_counters(spark, folder)) == spark_rows(expected)
