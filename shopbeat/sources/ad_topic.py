@@ -3,7 +3,7 @@
 A topic record has a text ``line``, the ``topic_part`` and ``log_offset`` it
 was read from and the time it ``received_at``. With the Kafka connector on
 the classpath the topic is read with ``format="kafka"``; otherwise a folder
-of Parquet or text files with the same columns stands in for it, which is
+of Parquet (or JSON, ORC, CSV) files with the same columns stands in for it, which is
 also how tests drive the stream.
 """
 
@@ -31,9 +31,11 @@ def read_ad_stream(spark: SparkSession, path: str | None = None, format: str = "
 
     ``format="kafka"`` reads a topic (``subscribe=...``,
     ``kafka.bootstrap.servers=...``) and starts at the latest offset unless a
-    checkpoint holds stored ones. Any other format reads files from ``path``;
-    the stream's checkpoint remembers which files were processed, so a
-    restart resumes where it stopped.
+    checkpoint holds stored ones. Any other file format reads records with
+    the topic's columns from ``path``; the stream's checkpoint remembers
+    which files were processed, so a restart resumes where it stopped. Plain
+    text is refused: without a partition and offset, delivery copies could
+    not be told from clicks sent again.
     """
     reader = spark.readStream.format(format)
     if format == "kafka":
@@ -41,16 +43,10 @@ def read_ad_stream(spark: SparkSession, path: str | None = None, format: str = "
         for key, value in options.items():
             reader = reader.option(key, value)
         return _from_kafka(reader.load())
+    if format == "text":
+        raise ValueError("text files carry no topic position; store records with the topic's columns")
     for key, value in options.items():
         reader = reader.option(key, value)
-    if format == "text":
-        lines = reader.load(path)
-        return lines.select(
-            F.col("value").alias("line"),
-            F.lit(None).cast("int").alias("topic_part"),
-            F.lit(None).cast("long").alias("log_offset"),
-            F.current_timestamp().alias("received_at"),
-        )
     df = reader.schema(schemas.AD_LOG).load(path)
     return df.select(*schemas.AD_LOG.fieldNames())
 
