@@ -149,6 +149,16 @@ def ad_log_lateness(records: DataFrame) -> DataFrame:
     )
 
 
+def ad_daily_reach_exact(records: DataFrame) -> DataFrame:
+    """Exact distinct users per UTC day and ad.
+
+    The (day, ad, user) triples are de-duplicated (partially in every task
+    before the shuffle) and then counted per day and ad.
+    """
+    triples = records.select("date", "ad_id", "user_id").distinct()
+    return triples.groupBy("date", "ad_id").agg(F.count("user_id").alias("user_reach"))
+
+
 def ad_daily_reach(records: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct users per UTC day and ad.
 

@@ -404,6 +404,11 @@ def ad_daily_reach_approx(spark: SparkSession, root: str) -> DataFrame:
     return ads.ad_daily_reach(_records(spark, root))
 
 
+def ad_daily_reach_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct users per UTC day and ad."""
+    return ads.ad_daily_reach_exact(_records(spark, root))
+
+
 def area_hourly_ad_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Ad clicks per area and UTC hour of day, with the hour's share of the area."""
     return ads.area_hourly_ad_clicks(_records(spark, root))

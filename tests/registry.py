@@ -59,6 +59,7 @@ JOBS = {
     "clean_ad_clicks": reports.clean_ad_clicks,
     "ad_log_lateness": reports.ad_log_lateness,
     "ad_daily_reach_approx": reports.ad_daily_reach_approx,
+    "ad_daily_reach_exact": reports.ad_daily_reach_exact,
     "area_hourly_ad_clicks": reports.area_hourly_ad_clicks,
     "publish_ad_log": reports.publish_ad_log,
     "read_ad_stream": runs.read_ad_stream_job,
