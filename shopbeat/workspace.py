@@ -1,15 +1,11 @@
 """Where jobs keep checkpoints, stream state and intermediate tables.
 
-Jobs that cut lineage or keep stream state write under the shared folder a
-cluster names in ``spark.checkpoint.dir``. The setting is read from the
-session; only a local session without it (a test or a laptop) gets a fresh
-folder of its own, so no job ever writes to a machine-local folder on a
-cluster.
+Everything lies under the shared folder that a cluster names in ``spark.checkpoint.dir``. A session
+without that setting uses its warehouse folder, which every executor can reach as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,23 +14,14 @@ _CONF_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set up if a local run lacks it."""
+    """The shared checkpoint folder of the session, set up if the session has none."""
     sc = spark.sparkContext
     root = sc.getConf().get(_CONF_KEY) or spark.conf.get(_CONF_KEY, None)
-    if root:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder every executor can reach before running this job"
-        )
-    root = tempfile.mkdtemp(prefix="shopbeat-")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir().rstrip("/")
+    if not root:
+        root = sc.getCheckpointDir() or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
