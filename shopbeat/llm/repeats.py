@@ -31,7 +31,7 @@ Symbols = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 #: (keys, docs, starts, windows per context, contents) of whole groups -> mask over all their windows.
 Compare = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
-_CONTEXTS = "key long, content long, doc_id long, start long, windows long"
+_CONTEXTS = "key long, content long, doc_id long, start long, windows long, known boolean"
 _SOURCES = "key long, doc_id long, start long, windows long, symbols binary"
 _SPANS = "doc_id long, start long, windows long"
 
@@ -69,15 +69,44 @@ def context_runs(symbols: np.ndarray, rows: np.ndarray, width: int, gram: int) -
     return keys[starts].view(np.int64), content.view(np.int64), row, starts - rows[row], ends - starts
 
 
+def _combined(key, content, doc, start, windows, keep_first: bool) -> pa.RecordBatch:
+    """One context for each content of a slice, and the merged spans of those already known as repeats.
+
+    Copies inside a slice settle each other here, so that a text, line or pattern that fills much of the
+    corpus sends one row a slice to the task of its key. Known spans get keys of their own.
+    """
+    order = np.lexsort((start, doc, content))
+    key, content, doc, start, windows = (x[order] for x in (key, content, doc, start, windows))
+    new = np.ones(len(order), bool)
+    new[1:] = content[1:] != content[:-1]
+    head = np.flatnonzero(new)[np.cumsum(new) - 1] if len(order) else order
+    if keep_first:
+        known = (doc != doc[head]) | (start != start[head])
+        sent = ~known
+    else:
+        known = ~(new & np.append(new[1:], True)) if len(order) else new
+        sent = new
+    spare = np.flatnonzero(~sent)
+    spare = spare[np.lexsort((start[spare], doc[spare]))]
+    ends = start[spare] + windows[spare]
+    opens = np.ones(len(spare), bool)
+    opens[1:] = (doc[spare[1:]] != doc[spare[:-1]]) | (start[spare[1:]] != ends[:-1])
+    lengths = np.diff(np.append(np.append(0, np.cumsum(windows[spare]))[:-1][opens], windows[spare].sum()))
+    spare = spare[opens]
+    own = ta.mixed(ta.mixed(doc[spare].view(np.uint64)) + start[spare].view(np.uint64)).view(np.int64)
+    columns = ((key[sent], own), (content[sent], own), (doc[sent], doc[spare]), (start[sent], start[spare]),
+               (windows[sent], lengths), (known[sent], np.ones(len(spare), bool)))
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in columns],
+                                      ["key", "content", "doc_id", "start", "windows", "known"])
+
+
 def _contexts(texts: DataFrame, cut: Windows) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, data, bounds in ta.text_slices(batch.column(1)):
                 key, content, row, start, windows = context_runs(*cut.symbols(data, bounds), cut.width, cut.gram)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (key, content, ids[first + row], start, windows)],
-                    ["key", "content", "doc_id", "start", "windows"])
+                yield _combined(key, content, ids[first + row], start, windows, cut.keep_first)
 
     return texts.mapInArrow(run, _CONTEXTS)
 
@@ -93,7 +122,7 @@ def _settled(contexts: DataFrame, keep_first: bool) -> DataFrame:
         source = F.col("nth") == 1
     under_key = Window.partitionBy("key")
     return (
-        contexts.withColumns({"again": again, "nth": F.row_number().over(alike)})
+        contexts.withColumns({"again": F.col("known") | again, "nth": F.row_number().over(alike)})
         .withColumn("branching", F.min("content").over(under_key) != F.max("content").over(under_key))
         .withColumn("source", source & F.col("branching"))
         .where("again or source")
@@ -131,9 +160,8 @@ def _sources(texts: DataFrame, wanted: DataFrame, cut: Windows, single: bool) ->
                     each = ta.ranges(at, windows)
                     row = np.repeat(row, windows)
                     hashes = ta.SpanHashes(symbols).spans(each, each + cut.width).view(np.int64)
-                    fields = (hashes, hashes, ids[first + row], each - rows[row], np.ones_like(each))
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in fields],
-                                                     ["key", "content", "doc_id", "start", "windows"])
+                    yield _combined(hashes, hashes, ids[first + row], each - rows[row], np.ones_like(each),
+                                    cut.keep_first)
                     continue
                 lengths = windows + cut.width - 1
                 taken = np.ascontiguousarray(symbols[ta.ranges(at, lengths)])

@@ -20,6 +20,12 @@ _BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256).astype(np.uint64
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 
+#: ASCII capitals to small letters; the bytes of letters and digits, all beyond ASCII included.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
+ALNUM = np.zeros(256, bool)
+ALNUM[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
+
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """First row, bytes and row bounds of each slice of a string or binary column; null reads as empty."""
