@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopbeat.llm.decontamination import benchmark_matches, words_hit
+from shopbeat.llm.html_text import extract_main_text
 from shopbeat.llm.licenses import scan_licenses
 from shopbeat.llm.line_dedup import remove_repeated_lines
 from shopbeat.llm.minhash_dedup import near_duplicate_groups
@@ -84,3 +85,8 @@ def license_scan(spark: SparkSession, root: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Per document: the text without lines that repeat earlier ones, and how many were removed."""
     return remove_repeated_lines(_table(spark, root, "documents")).select("doc_id", "text", "n_lines_removed")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Per web page: its main text and the text's length."""
+    return extract_main_text(_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
