@@ -18,10 +18,10 @@ EMPTY_LINE = "empty_line"
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_NUMBER = "bad_number"
 
-# An integer field: optional sign and up to 18 digits, so every value fits a long.
-_INT = r"[+-]?[0-9]{1,18}"
+# An integer field; its value must also fit a long.
+_INT = r"[+-]?[0-9]+"
 # A valid line: integer, area, city, integer, integer, then optionally more fields.
-LINE_PATTERN = rf"^{_INT} [^ ]* [^ ]* {_INT} {_INT}(?: .*)?$"
+LINE_PATTERN = rf"(?s)\A{_INT} [^ ]* [^ ]* {_INT} {_INT}(?: .*)?\z"
 
 # Fields kept by a split: the five of a click and the rest of the line.
 _SPLIT_LIMIT = 6
@@ -34,18 +34,19 @@ def _col(column) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def _time_in_range(line: Column) -> Column:
-    millis = F.try_element_at(F.split(line, " ", 2), F.lit(1)).try_cast("long")
-    return millis.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS)
+def _in_range(line: Column) -> Column:
+    fields = F.split(line, " ", _SPLIT_LIMIT)
+    millis, user, ad = (F.try_element_at(fields, F.lit(n)).try_cast("long") for n in (1, 4, 5))
+    return millis.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS) & user.isNotNull() & ad.isNotNull()
 
 
 def is_valid_line(line="line") -> Column:
     """True when the line parses; false for null, empty and malformed lines.
 
-    A click time too far from 1970 for a timestamp counts as malformed.
+    An id beyond a long, or a click time too far from 1970 for a timestamp, counts as malformed.
     """
     line = _col(line)
-    return F.coalesce(line.rlike(LINE_PATTERN) & _time_in_range(line), F.lit(False))
+    return F.coalesce(line.rlike(LINE_PATTERN) & _in_range(line), F.lit(False))
 
 
 def bad_reason(line="line") -> Column:

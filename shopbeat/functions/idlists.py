@@ -10,20 +10,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One list element that is an id: between commas (or the ends), spaces around it.
-# Up to 18 digits, so every match fits a long.
-ID_ELEMENT = r"(?:^|,) *([+-]?[0-9]{1,18}) *(?=,|$)"
-# A whole list whose every element is an id.
-ID_LIST = r"^ *[+-]?[0-9]{1,18} *(, *[+-]?[0-9]{1,18} *)*$"
+ID_ELEMENT = r"(?:^|,) *([+-]?[0-9]+) *(?=,|\z)"
+# A whole list whose every element is an id; possessive, so that a list of any length matches in constant stack.
+ID_LIST = r"\A *[+-]?[0-9]+ *(?:, *[+-]?[0-9]+ *)*+\z"
 
 
 def id_list(column) -> Column:
-    """Array of the valid ids of a list column; empty when the list is null.
+    """Array of the valid ids of a list column that fit a long; empty when the list is null.
 
     One regular-expression pass extracts the id elements, so no lambda runs
     per element.
     """
     column = F.col(column) if isinstance(column, str) else column
-    ids = F.regexp_extract_all(column, F.lit(ID_ELEMENT), 1).cast("array<bigint>")
+    ids = F.array_compact(F.regexp_extract_all(column, F.lit(ID_ELEMENT), 1).try_cast("array<bigint>"))
     return F.coalesce(ids, F.array().cast("array<bigint>"))
 
 

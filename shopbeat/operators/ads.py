@@ -21,7 +21,7 @@ DEFAULT_THRESHOLD = 100
 
 def dedupe_ad_log(log: DataFrame) -> DataFrame:
     """One row per topic record (``topic_part``, ``log_offset``); bad lines stay."""
-    return log.dropDuplicates(["topic_part", "log_offset"])
+    return log.distinct()
 
 
 def parse_ad_log(log: DataFrame) -> DataFrame:
@@ -44,14 +44,15 @@ def ad_clicks(log: DataFrame) -> DataFrame:
     )
 
 
-def ad_records(log: DataFrame) -> DataFrame:
-    """Valid clicks, one per topic record.
+def ad_records(log: DataFrame, *columns: str) -> DataFrame:
+    """Valid clicks, one per topic record, with the record's place and the named columns (or all).
 
     Copies of a record are identical, so lines are parsed and bad ones
-    dropped before the de-duplication: its shuffle then carries only the
-    parsed fields a job reads, never the raw line or a bad record.
+    dropped before the de-duplication, and whole rows are compared by hash.
+    Naming the columns keeps the others out of the shuffle.
     """
-    return ad_clicks(log).dropDuplicates(["topic_part", "log_offset"])
+    clicks = ad_clicks(log)
+    return (clicks.select("topic_part", "log_offset", *columns) if columns else clicks).distinct()
 
 
 def bad_ad_records(log: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def blacklist(counts: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFram
 
 def ad_blacklist(log: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """The blacklist of a stored log."""
-    return blacklist(daily_user_ad_clicks(ad_records(log)), threshold)
+    return blacklist(daily_user_ad_clicks(ad_records(log, "date", "user_id", "ad_id")), threshold)
 
 
 def blacklist_user_profiles(listed: DataFrame, users: DataFrame) -> DataFrame:
@@ -159,13 +160,13 @@ def ad_daily_reach_exact(records: DataFrame) -> DataFrame:
     return triples.groupBy("date", "ad_id").agg(F.count("user_id").alias("user_reach"))
 
 
-def ad_daily_reach(records: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def ad_daily_reach(records: DataFrame) -> DataFrame:
     """Approximate distinct users per UTC day and ad.
 
     A HyperLogLog++ sketch per day and ad, exact for pairs with few users.
     """
     return distinct_reach(records.select("date", "ad_id", "user_id"), ["date", "ad_id"], "user_id",
-                          "user_reach", relative_error)
+                          "user_reach")
 
 
 def area_hourly_ad_clicks(records: DataFrame) -> DataFrame:

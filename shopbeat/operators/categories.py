@@ -197,7 +197,7 @@ def category_session_funnel(actions: DataFrame, by_day: bool = False) -> DataFra
     return funnel.withColumnRenamed("_day", "date") if by_day else funnel
 
 
-def category_session_reach(actions: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def category_session_reach(actions: DataFrame) -> DataFrame:
     """Approximate distinct sessions that clicked each category.
 
     A HyperLogLog++ sketch per category, exact for categories with few sessions.
@@ -205,7 +205,7 @@ def category_session_reach(actions: DataFrame, relative_error: float = 0.01) ->
     clicks = actions.where(F.col("click_category_id") != -1).select(
         F.col("click_category_id").alias("category_id"), "session_id"
     )
-    return distinct_reach(clicks, ["category_id"], "session_id", "session_reach", relative_error)
+    return distinct_reach(clicks, ["category_id"], "session_id", "session_reach")
 
 
 def category_conversion_rates(actions: DataFrame) -> DataFrame:

@@ -1,13 +1,7 @@
-"""Distinct counts per group that are cheap for large groups and exact for small ones.
+"""Approximate distinct counts per group, from one fixed-size sketch a group.
 
-HyperLogLog++ (``approx_count_distinct``) keeps a fixed-size sketch per group,
-so a group with billions of rows costs no more than one with ten. Its
-relative error is about ``relative_error`` for large counts, but a group of
-a dozen values can lose one to a register collision, which is a large
-relative error. Groups whose estimate is below ``exact_below`` are therefore
-counted exactly: their (group, value) pairs are de-duplicated and counted,
-which touches only the rows of small groups. Large groups never leave the
-sketch, and every result stays within a few percent of the true count.
+Every task reduces its rows to sketches before the shuffle, so a group with billions of rows costs no
+more than one with ten, and the estimate is made the same way for groups of every size.
 """
 
 from __future__ import annotations
@@ -16,19 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_reach(df: DataFrame, keys: list[str], column: str, alias: str,
-                   relative_error: float = 0.01, exact_below: int = 2000) -> DataFrame:
-    """Per group of ``keys``: the number of distinct non-null ``column`` values, as a double."""
-    sketched = df.groupBy(*keys).agg(F.approx_count_distinct(column, relative_error).alias("_sketch"))
-    small = sketched.where(F.col("_sketch") < exact_below).select(*keys)
-    exact = (
-        df.join(small, keys, "left_semi")
-        .where(F.col(column).isNotNull())
-        .select(*keys, column)
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return sketched.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_sketch")).cast("double").alias(alias)
-    )
+def distinct_reach(df: DataFrame, keys: list[str], column: str, alias: str, log_registers: int = 14) -> DataFrame:
+    """Per group of ``keys``: the number of distinct non-null ``column`` values, as a double.
+
+    The relative error is about ``1.04 / sqrt(2 ** log_registers)``, 0.8% by default.
+    """
+    sketch = F.hll_sketch_agg(column, log_registers)
+    return df.groupBy(*keys).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias(alias))

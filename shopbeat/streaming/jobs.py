@@ -280,15 +280,13 @@ def ranking_updater(counter_path: str, ranking_path: str, n: int = 3):
     The ranking is taken over the published totals (latest value per key),
     never over one batch. The counter table is partitioned by day, so only
     the touched days' folders are read, and only their partitions of the
-    ranking table are replaced. The touched days of one micro-batch are a
-    short list (clicks arrive at most a few days late).
+    ranking table are replaced. The days are joined, never collected, so a
+    click time of any year passes.
     """
     def rerank(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        days = [row["date"] for row in batch.select("date").distinct().collect()]
-        if not days:
-            return
-        published = read_batches(spark, counter_path, AREA_COUNTS).where(F.col("date").isin(days))
+        days = batch.select("date").distinct()
+        published = read_batches(spark, counter_path, AREA_COUNTS).join(days, "date", "left_semi")
         totals = latest_of(published, ["date", "area", "ad_id"], AREA_COUNTS)
         # a day's ranking is a few rows per area: one file per day
         replace_partitions(top_area_ads(totals, n).repartition("date"), ranking_path, "date")

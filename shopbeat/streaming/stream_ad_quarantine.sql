@@ -6,5 +6,5 @@ SELECT line, topic_part, log_offset, received_at,
             ELSE 'bad_number' END AS reason
 FROM parsed
 WHERE line IS NULL OR line = '' OR len(f) < 5
-   OR NOT (regexp_full_match(f[1], '[+-]?[0-9]{1,18}') AND regexp_full_match(f[4], '[+-]?[0-9]{1,18}') AND regexp_full_match(f[5], '[+-]?[0-9]{1,18}')
+   OR NOT (regexp_full_match(f[1], '[+-]?[0-9]+') AND regexp_full_match(f[4], '[+-]?[0-9]+') AND regexp_full_match(f[5], '[+-]?[0-9]+')
           AND abs(TRY_CAST(f[1] AS BIGINT)) <= 9223372036854775)

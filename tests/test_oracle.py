@@ -41,7 +41,7 @@ def test_every_condition_of_the_document_at_once(spark):
 
     folder = data_dir("sf0.01")
     document = ('{startDate:"2019-11-30", endDate:"2020-01-02", startAge:"18", endAge:"", '
-                'professionals:"engineer,manager,student", city:"Brisk,Istel,Calder", gender:"m", '
+                'professionals:["engineer","manager","student"], city:["Brisk","Istel","Calder"], gender:"m", '
                 'keywords:"café table,desk lamp,WOOL socks", categoryIds:"3,7,12,46"}')
     t = ShopTables(spark, folder)
     got = spark_rows(filter_actions(t.actions, t.users, t.cities, document))
@@ -57,9 +57,9 @@ def test_every_condition_of_the_document_at_once(spark):
                                WHERE lower(trim(search_keyword)) IN ('café table', 'desk lamp', 'wool socks'))
           AND (a.click_category_id IN (3, 7, 12, 46)
                OR list_has_any(list_transform(list_filter(string_split(coalesce(a.order_category_ids, ''), ','),
-                    lambda e: regexp_full_match(trim(e), '[+-]?[0-9]{1,18}')), lambda e: CAST(trim(e) AS BIGINT)), [3, 7, 12, 46])
+                    lambda e: regexp_full_match(trim(e), '[+-]?[0-9]+')), lambda e: CAST(trim(e) AS BIGINT)), [3, 7, 12, 46])
                OR list_has_any(list_transform(list_filter(string_split(coalesce(a.pay_category_ids, ''), ','),
-                    lambda e: regexp_full_match(trim(e), '[+-]?[0-9]{1,18}')), lambda e: CAST(trim(e) AS BIGINT)), [3, 7, 12, 46]))
+                    lambda e: regexp_full_match(trim(e), '[+-]?[0-9]+')), lambda e: CAST(trim(e) AS BIGINT)), [3, 7, 12, 46]))
     """
     _, expected = duck_rows(duck(folder), sql)
     assert got == expected

@@ -12,13 +12,18 @@ from shopbeat.operators import ads
 
 from .helpers import ad_log
 
-INT = re.compile(r"[+-]?[0-9]{1,18}")
+INT = re.compile(r"[+-]?[0-9]+")
+
+
+def fits_long(value):
+    return -2**63 <= value < 2**63
 
 
 def python_ids(text):
     if text is None:
         return []
-    return [int(e.strip(" ")) for e in text.split(",") if INT.fullmatch(e.strip(" "))]
+    ids = [int(e.strip(" ")) for e in text.split(",") if INT.fullmatch(e.strip(" "))]
+    return [i for i in ids if fits_long(i)]
 
 
 def python_bad(text):
@@ -31,15 +36,16 @@ def python_line(line):
     fields = line.split(" ")
     if len(fields) < 5 or not all(INT.fullmatch(fields[i]) for i in (0, 3, 4)):
         return None
-    if abs(int(fields[0])) > 9_223_372_036_854_775:
+    if abs(int(fields[0])) > 9_223_372_036_854_775 or not all(fits_long(int(fields[i])) for i in (3, 4)):
         return None
     return (int(fields[0]), fields[1], fields[2], int(fields[3]), int(fields[4]))
 
 
-lists = st.one_of(st.none(), st.text(alphabet="0123456789, x+-", max_size=24))
+lists = st.one_of(st.none(), st.text(alphabet="0123456789, x+-\n", max_size=44))
 lines = st.one_of(
     st.none(),
-    st.text(alphabet="0123456789 ab+-x", max_size=30),
+    st.text(alphabet="0123456789 ab+-x\r\n", max_size=30),
+    st.builds(lambda user, end: f"5 a b {user} 2{end}", st.integers(-2**64, 2**64), st.sampled_from(["", "\n", "\r", " x\ny"])),
     st.builds(lambda n, rest: f"{n} {rest}", st.integers(-10**18 + 1, 10**18 - 1), st.sampled_from(["a b 1 2", "a b 1", "a  b 1 2"])),
 )
 
