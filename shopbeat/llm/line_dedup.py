@@ -15,57 +15,63 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopbeat.llm.components import connected_groups
-from shopbeat.workspace import checkpoint_root
+from shopbeat.workspace import run_folder
 
-_LANE = 21  # bits of a counter; three counters share a long
-_MASK = 1 | 1 << _LANE | 1 << 2 * _LANE
-_HASHES = 2
+_BITS, _HASHES = 60, 2  # bits taken of each word hash, and hashes of a word
+_LANE, _WIDE = 10, 30  # bits of a counter in a part of a line, and in a whole line
+_PART = (1 << _LANE) - 1  # words of a part
 
 
 def normalized(line: Column) -> Column:
     """Lower-case letters and digits, other characters as single spaces."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]++", " "))
+    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N} ][^\p{L}\p{N}]*+| [^\p{L}\p{N}]++", " "))
+
+
+def _packed(values: int, width: int) -> Column:
+    """A long with the given value in every ``width`` bits."""
+    return F.lit(sum(values << at for at in range(0, _BITS, width)))
 
 
 def _simhash_blocks(forms: DataFrame) -> DataFrame:
-    """``(id, blocks)``: the majority bits of the word hashes of each line, as four numbers.
+    """``(id, length, words, blocks)``: the majority bits of the word hashes of each line, as four numbers.
 
-    Counters are summed packed, three to a long; they hold lines of up to two million words, and longer
-    lines are left to exact comparison.
+    Bits are counted in packed counters, six to a long within parts of a line that cannot overflow them, then
+    two to a long over the parts.
     """
-    words = forms.select("id", F.explode(F.split("form", " ")).alias("word"))
-    words = words.select("id", *(F.xxhash64("word", F.lit(n)).alias(f"h{n}") for n in range(_HASHES)))
-    sums = [
-        F.sum(F.shiftrightunsigned(f"h{n}", shift).bitwiseAND(F.lit(_MASK))).alias(f"s{n}_{shift}")
-        for n in range(_HASHES) for shift in range(_LANE)
-    ]
-    counted = words.groupBy("id").agg(F.count("*").alias("words"), *sums).where(F.col("words") < 1 << _LANE)
-
-    def block(n: int, shifts: range) -> Column:
-        bits = [
-            F.when(2 * F.shiftrightunsigned(f"s{n}_{shift}", lane * _LANE).bitwiseAND(F.lit((1 << _LANE) - 1)) > F.col("words"),
-                   F.lit(1 << (3 * nth + lane))).otherwise(F.lit(0).cast("long"))
-            for nth, shift in enumerate(shifts) for lane in range(3)
-        ]
-        return reduce(add, bits)
-
-    halves = (range(0, _LANE // 2), range(_LANE // 2, _LANE))
-    return counted.select("id", F.array(*(block(n, half) for n in range(_HASHES) for half in halves)).alias("blocks"))
+    words = forms.select("id", F.length("form").alias("length"), F.posexplode(F.split("form", " ")).alias("at", "word"))
+    words = words.select("id", "length", F.expr(f"at div {_PART}").alias("part"), F.xxhash64("word").alias("h0"))
+    words = words.withColumn("h1", F.xxhash64("h0"))
+    parts = words.groupBy("id", "length", "part").agg(F.count("*").alias("words"), *(
+        F.sum(F.shiftrightunsigned(f"h{n}", shift).bitwiseAND(_packed(1, _LANE))).alias(f"p{n}_{shift}")
+        for n in range(_HASHES) for shift in range(_LANE)))
+    lines = parts.groupBy("id", "length").agg(F.sum("words").alias("words"), *(
+        F.sum(F.shiftrightunsigned(f"p{n}_{bit % _LANE}", bit - bit % _LANE).bitwiseAND(_packed(_PART, _WIDE))).alias(f"s{n}_{bit}")
+        for n in range(_HASHES) for bit in range(_WIDE)))
+
+    def block(n: int, half: int) -> Column:
+        counts = (F.shiftrightunsigned(f"s{n}_{bit}", half * _WIDE).bitwiseAND(F.lit((1 << _WIDE) - 1)) for bit in range(_WIDE))
+        return reduce(add, (F.when(2 * count > F.col("words"), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long")
+                            for bit, count in enumerate(counts)))
+
+    return lines.select("id", "length", "words", F.array(*(block(n, half) for n in range(_HASHES) for half in range(2))).alias("blocks"))
 
 
 def _links(forms: DataFrame, similarity: float, least_words: int) -> DataFrame:
     """Pairs of distinct lines ``(a, b)`` within the edit distance, enough to connect every group."""
-    worded = forms.where(F.size(F.split("form", " ")) >= least_words)
-    keys = _simhash_blocks(worded).select("id", F.posexplode("blocks").alias("nth", "block"))
+    hashed = _simhash_blocks(forms).where(F.col("words") >= least_words)
+    keys = hashed.select("id", "length", F.posexplode("blocks").alias("nth", "block"))
     bucket = Window.partitionBy("nth", "block")
+    line = F.struct("id", "length")
     pairs = keys.withColumns({
-        "head": F.min("id").over(bucket),
-        "before": F.lag("id").over(bucket.orderBy(F.xxhash64("id", "nth"), "id")),
-    }).select("id", F.explode(F.array("head", "before")).alias("other")).where("id != other")
-    pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+        "head": F.min(line).over(bucket),
+        "before": F.lag(line).over(bucket.orderBy(F.xxhash64("id", "nth"), "id")),
+    }).select("id", "length", F.explode(F.array("head", "before")).alias("other")).where("id != other.id")
+    # lines whose lengths differ by more than the distance need no look at their texts
+    pairs = pairs.where(f"abs(length - other.length) <= floor({1 - similarity} * greatest(length, other.length))")
+    pairs = pairs.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
     both = pairs.join(forms.toDF("a", "left"), "a").join(forms.toDF("b", "right"), "b")
     allowed = f"cast(floor({1 - similarity} * greatest(length(left), length(right))) as int)"
-    return both.where(f"abs(length(left) - length(right)) <= {allowed} and levenshtein(left, right, {allowed}) >= 0").select("a", "b")
+    return both.where(f"levenshtein(left, right, {allowed}) >= 0").select("a", "b")
 
 
 def remove_repeated_lines(documents: DataFrame, similarity: float = 0.9, least_words: int = 5) -> DataFrame:
@@ -77,7 +83,8 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.9, least_w
     ``documents`` has ``doc_id`` and ``text``, and all columns are kept, save that ``n_lines_removed`` is new. A
     null text stays null. Rows that repeat an id lose the same lines. Forms are told apart by 64-bit hashes.
     """
-    checkpoint_root(documents.sparkSession)
+    spark = documents.sparkSession
+    folder = f"{run_folder(spark, 'lines')}/places"
     documents = documents.drop("n_lines_removed")
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
     lines = lines.select("doc_id", "line", normalized(F.col("raw")).alias("form")).withColumn(
@@ -85,8 +92,9 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.9, least_w
     forms = lines.where("id is not null").groupBy("id").agg(F.first("form").alias("form"))
     groups = connected_groups(_links(forms, similarity, least_words)).checkpoint()
 
-    places = lines.select("doc_id", "line", "id").join(groups, "id", "left").select(
-        "doc_id", "line", F.coalesce("group", "id").alias("group"))
+    lines.select("doc_id", "line", "id").join(groups, "id", "left").select(
+        "doc_id", "line", F.coalesce("group", "id").alias("group")).write.parquet(folder)
+    places = spark.read.parquet(folder)
     place = F.struct("doc_id", "line")
     first = places.where("group is not null").groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("lines"))
     marked = places.join(first.where("lines > 1"), "group", "left").withColumn(
