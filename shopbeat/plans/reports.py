@@ -13,7 +13,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import ads, areas, categories, flows, keywords, quality
+from ..operators import ads, areas, categories, flows, keywords, quality, visits
 from ..operators.conditions import default_conditions
 from ..operators.filters import (
     filter_actions,
@@ -285,6 +285,39 @@ def export_category_report(spark: SparkSession, root: str, url: str | None = Non
 # --- areas -----------------------------------------------------------------------------------------
 
 
+def export_session_report(spark: SparkSession, root: str, url: str | None = None,
+                          table: str = "category_session_top") -> DataFrame:
+    """Append the top sessions of the top categories, under a new task id, to a relational table.
+
+    Without ``url`` the rows go to an embedded Derby database in the run's
+    folder, which only this process can see.
+    """
+    if url is None:
+        url = f"jdbc:derby:{run_folder(spark, 'export_session_report')}/db;create=true"
+    return offline.export_session_report(top_category_sessions(spark, root), url, table)
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the users first seen on each day, how many return after each number of days."""
+    return visits.user_retention(_tables(spark, root).actions)
+
+
+def daily_session_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, one-action visits, paying sessions and the median visit length per day."""
+    return visits.daily_session_report(_tables(spark, root).actions)
+
+
+def keyword_category_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per search keyword, how many searching sessions later clicked each category."""
+    return visits.keyword_category_conversion(_tables(spark, root).actions)
+
+
+def ad_payment_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks of each ad, and the payments credited to it as the user's last ad within a day."""
+    t = _tables(spark, root)
+    return visits.ad_payment_attribution(ads.ad_records(t.ads_log, "user_id", "event_millis", "ad_id"), t.actions)
+
+
 def area_product_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Product clicks per area and product over all actions."""
     t = _tables(spark, root)

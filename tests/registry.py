@@ -62,6 +62,11 @@ JOBS = {
     "ad_daily_reach_exact": reports.ad_daily_reach_exact,
     "area_hourly_ad_clicks": reports.area_hourly_ad_clicks,
     "publish_ad_log": reports.publish_ad_log,
+    "user_retention": reports.user_retention,
+    "daily_session_report": reports.daily_session_report,
+    "keyword_category_conversion": reports.keyword_category_conversion,
+    "ad_payment_attribution": reports.ad_payment_attribution,
+    "export_session_report": reports.export_session_report,
     "read_ad_stream": runs.read_ad_stream_job,
     "stream_ad_blacklist": runs.stream_ad_blacklist,
     "stream_daily_clicks": runs.stream_daily_clicks,

@@ -207,3 +207,10 @@ def test_date_bounds_and_columns_reach_the_scan(spark, root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(date,2018-11-01)" in plan and "LessThan(date,2019-12-28)" in plan
     assert "ReadSchema: struct<date:string,user_id:bigint,session_id:string>" in plan
+
+
+def test_session_export_appends_every_run(spark, tmp_path):
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    runs = [spark_rows(reports.export_session_report(spark, data_dir("sf0.001"), url)) for _ in range(2)]
+    assert sorted(runs[0] + runs[1]) == sorted(spark_rows(read_jdbc(spark, url, "category_session_top")))
+    assert runs[0] and len({row[0] for row in runs[0] + runs[1]}) == 2
