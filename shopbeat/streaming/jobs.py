@@ -101,9 +101,16 @@ def dedupe_records(records: DataFrame, dedupe_horizon: str | None = None) -> Dat
     return records.withWatermark("received_at", dedupe_horizon).dropDuplicatesWithinWatermark(keys)
 
 
-def stream_clicks(records: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
-    """Valid clicks of a record stream, one per topic record, with their UTC day."""
-    return ad_clicks(dedupe_records(records, dedupe_horizon))
+def stream_clicks(records: DataFrame, dedupe_horizon: str | None = None, watermark: str | None = None) -> DataFrame:
+    """Valid clicks of a record stream, one per topic record, with their UTC day.
+
+    With ``watermark`` one bound on click time holds for this step and for windows that follow: a record's key
+    leaves state once its click time has passed, and a copy arriving after that is late and drops as well.
+    ``dedupe_horizon`` bounds the keys by arrival time instead, where no watermark is set.
+    """
+    if watermark is None:
+        return ad_clicks(dedupe_records(records, dedupe_horizon))
+    return ad_clicks(records).withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(["topic_part", "log_offset"])
 
 
 def _start(writer, trigger: Trigger, checkpoint: str) -> StreamingQuery:
@@ -120,19 +127,18 @@ def write_files(stream: DataFrame, path: str, checkpoint: str, trigger: Trigger
 # --- counters published per micro-batch -------------------------------------------------
 
 
-def daily_click_counts(clicks: DataFrame, watermark: str | None = None) -> DataFrame:
+def daily_click_counts(clicks: DataFrame, windowed: bool = False) -> DataFrame:
     """Running clicks per UTC day, user and ad.
 
-    Without ``watermark`` every day's counters stay in state and a click
-    counts under its own day however late it arrives. With one, the day is a
-    one-day event-time window: a day's state is dropped once the watermark
+    By default every day's counters stay in state and a click counts under its
+    own day however late it arrives. With ``windowed`` the day is a one-day
+    event-time window: a day's state is dropped once the watermark of ``clicks``
     passes its end, and clicks arriving later than that are not counted.
     """
-    if watermark is None:
+    if not windowed:
         return clicks.groupBy("date", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
     return (
-        clicks.withWatermark("event_time", watermark)
-        .groupBy(F.window("event_time", "1 day"), "user_id", "ad_id")
+        clicks.groupBy(F.window("event_time", "1 day"), "user_id", "ad_id")
         .agg(F.count(F.lit(1)).alias("click_count"))
         .select(utc_date(F.col("window.start")).alias("date"), "user_id", "ad_id", "click_count")
     )
@@ -148,12 +154,10 @@ def area_click_counts(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy("date", "area", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
 
 
-def sliding_click_counts(clicks: DataFrame, size: str = "1 hour", slide: str = "10 minutes",
-                         watermark: str = "2 hours") -> DataFrame:
-    """Clicks per ad in sliding windows; clicks later than ``watermark`` drop and old windows leave state."""
+def sliding_click_counts(clicks: DataFrame, size: str = "1 hour", slide: str = "10 minutes") -> DataFrame:
+    """Clicks per ad in sliding windows; windows leave state once the watermark of ``clicks`` passes them."""
     return (
-        clicks.withWatermark("event_time", watermark)
-        .groupBy(F.window("event_time", size, slide), "ad_id")
+        clicks.groupBy(F.window("event_time", size, slide), "ad_id")
         .agg(F.count(F.lit(1)).alias("click_count"))
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                 "ad_id", "click_count")
@@ -224,9 +228,10 @@ def run_blacklist(records: DataFrame, folder: str, threshold: int = DEFAULT_THRE
     ``folder`` holds ``counters`` (per-batch changed counts), ``blacklist``
     (users added per batch) and ``checkpoint``. Listed users keep being
     counted; the list never shrinks. ``watermark`` bounds the counter state
-    (see :func:`daily_click_counts`); the blacklist outlives evicted counters.
+    (see :func:`daily_click_counts`) and that of the de-duplication, in place
+    of ``dedupe_horizon``; the blacklist outlives evicted counters.
     """
-    counts = daily_click_counts(stream_clicks(records, dedupe_horizon), watermark)
+    counts = daily_click_counts(stream_clicks(records, dedupe_horizon, watermark), windowed=watermark is not None)
     return publish_counts(
         counts, f"{folder}/counters", f"{folder}/checkpoint", trigger,
         after_batch=blacklist_updater(f"{folder}/blacklist", threshold),
@@ -315,10 +320,9 @@ def read_area_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_sliding_clicks(records: DataFrame, folder: str, size: str = "1 hour", slide: str = "10 minutes",
-                       watermark: str = "2 hours", trigger: Trigger = Trigger(),
-                       dedupe_horizon: str | None = None) -> StreamingQuery:
-    """Clicks per ad in sliding windows, with state bounded by a watermark on click time."""
-    counts = sliding_click_counts(stream_clicks(records, dedupe_horizon), size, slide, watermark)
+                       watermark: str = "2 hours", trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Clicks per ad in sliding windows, with all state bounded by one watermark on click time."""
+    counts = sliding_click_counts(stream_clicks(records, watermark=watermark), size, slide)
     return publish_counts(counts, f"{folder}/counters", f"{folder}/checkpoint", trigger)
 
 

@@ -166,7 +166,7 @@ def test_watermarked_daily_counters_equal_batch_for_in_order_clicks(spark, log):
     folder = tempfile.mkdtemp(prefix="job-")
     log.coalesce(1).write.parquet(f"{source}/all")
     _drain(jobs.run_blacklist(stream_from(spark, source), folder, threshold=2, trigger=jobs.DRAIN,
-                              watermark="3 days"))
+                              watermark="3 days", dedupe_horizon="3 days"))
     expected = ads.daily_user_ad_clicks(ordered)
     assert spark_rows(jobs.read_daily_counters(spark, folder)) == spark_rows(expected)
 
