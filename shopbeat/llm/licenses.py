@@ -6,6 +6,9 @@ not count) and looked up whole by their digest, so a scan is one pass over the t
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +36,7 @@ _ISC_WARRANTY = (
     "USE OR PERFORMANCE OF THIS SOFTWARE."
 )
 
-#: Short licence texts and the usual one-line notices, by licence id. Longer texts come in as a table.
+#: Short licence texts and the usual one-line notices, by licence id. Longer texts lie in ``license_texts``.
 KNOWN = (
     ("MIT", "MIT License\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software "
             'and associated documentation files (the "Software"), to deal in the Software without restriction, including '
@@ -59,9 +62,52 @@ KNOWN = (
 )
 
 
+#: Titles that stand above licence texts which have none of their own, or several.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License'),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License'),
+}
+#: Where a text begins below its title, and where its terms end before instructions for its use.
+_BODY = re.compile(r"^ *(?:TERMS AND CONDITIONS FOR USE|Copyright \(C\)|1\. Definitions|CC0 1\.0 Universal)", re.M)
+_ENDS = (re.compile(r"^ *END OF TERMS AND CONDITIONS", re.M), re.compile(r"(?<=END OF TERMS AND CONDITIONS)\n"),
+         re.compile(r"^Exhibit A - ", re.M | re.I))
+
+
+def _bsd_texts(regents: str) -> list[tuple[str, str]]:
+    """The BSD texts with three and two clauses, naming the university or the copyright holder."""
+    regents = regents[regents.index("Redistribution and use"):]
+    holder = regents.replace("name of the University", "name of the copyright holder").replace(
+        "THE REGENTS AND", "THE COPYRIGHT HOLDERS AND").replace("THE REGENTS OR", "THE COPYRIGHT HOLDER OR")
+    three = [regents, holder]
+    two = [re.sub(r"(?s)\n3\. Neither.*?permission\.", "", text) for text in three]
+    found = [("BSD-3-Clause", text) for text in three] + [("BSD-2-Clause", text) for text in two]
+    found += [(name, re.sub(r"(?m)^[1-3]\. ", "* ", text)) for name, text in found]
+    return found + [(name, f"All rights reserved.\n{text}") for name, text in found]
+
+
+def _long_texts() -> list[tuple[str, str]]:
+    """The texts in ``license_texts``, with and without their titles and instructions for use."""
+    found = []
+    for file in files(__package__).joinpath("license_texts").iterdir():
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        if name == "BSD-3-Clause":
+            found += _bsd_texts(text)
+            continue
+        texts = [text, *(text[: end.start()] for pattern in _ENDS if (end := pattern.search(text)))]
+        texts += [text[body.start():] for text in texts if (body := _BODY.search(text))]
+        texts += [text.replace("https:", "http:") for text in texts] + [text.replace("http:", "https:") for text in texts]
+        found += [(name, text) for text in texts]
+    return found
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in ``(license, text)`` table."""
-    return spark.createDataFrame(KNOWN, "license string, text string")
+    """The built-in ``(license, text)`` table, each text in its usual forms."""
+    bare = [(name, text.removeprefix("MIT License\n")) for name, text in KNOWN if "\n" in text] + _long_texts()
+    titled = [(name, f"{title}\n{text}") for name, text in bare for title in TITLES.get(name, ())]
+    return spark.createDataFrame(sorted({*KNOWN, *bare, *titled}), "license string, text string")
 
 
 def canonical(text: Column) -> Column:
