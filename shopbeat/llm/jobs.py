@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopbeat.llm.centroid_clusters import cluster_vectors
 from shopbeat.llm.decontamination import benchmark_matches, words_hit
 from shopbeat.llm.html_text import extract_main_text
 from shopbeat.llm.licenses import scan_licenses
@@ -13,6 +16,7 @@ from shopbeat.llm.minhash_dedup import near_duplicate_groups
 from shopbeat.llm.mixing import mix_plan
 from shopbeat.llm.pii import BASE, find_personal_data
 from shopbeat.llm.quality_rules import fit_rules, judge
+from shopbeat.llm.sharding import shard_documents, text_size
 from shopbeat.llm.substring_dedup import remove_repeated_passages
 from shopbeat.llm.suffix_dedup import remove_repeated_strings
 
@@ -90,3 +94,24 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Per web page: its main text and the text's length."""
     return extract_main_text(_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its size, and its place in one of eight shards of nearly equal bytes."""
+    documents = _table(spark, root, "documents").select(
+        "doc_id", text_size().alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), "text")
+    return shard_documents(documents, 8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Per embedding: its cluster and squared distance, the clusters' sums of them, and a digest of the centroid."""
+    members, centroids = cluster_vectors(_table(spark, root, "embeddings"))
+    spread = {row[0]: row[1] for row in members.groupBy("cluster").agg(F.sum("distance")).collect()}
+    facts = spark.createDataFrame(
+        [(c, spread.get(c, 0), sum(spread.values()), hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest())
+         for c, centroid in enumerate(centroids.tolist())],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return members.join(F.broadcast(facts), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
