@@ -13,7 +13,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import ads, areas, categories, flows, keywords, quality, visits
+from ..operators import ads, areas, categories, flows, keywords, quality, related, segments, visits
 from ..operators.conditions import default_conditions
 from ..operators.filters import (
     filter_actions,
@@ -318,6 +318,16 @@ def ad_payment_attribution(spark: SparkSession, root: str) -> DataFrame:
     return visits.ad_payment_attribution(ads.ad_records(t.ads_log, "user_id", "event_millis", "ad_id"), t.actions)
 
 
+def related_products(spark: SparkSession, root: str) -> DataFrame:
+    """For every clicked product, the ten products most closely tied to it by shared sessions."""
+    return related.related_products(_tables(spark, root).actions, 10)
+
+
+def user_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Every acting user with its counts and one of five segments of similar behaviour."""
+    return segments.user_segments(_tables(spark, root).actions, 5)
+
+
 def area_product_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Product clicks per area and product over all actions."""
     t = _tables(spark, root)

@@ -66,6 +66,8 @@ JOBS = {
     "daily_session_report": reports.daily_session_report,
     "keyword_category_conversion": reports.keyword_category_conversion,
     "ad_payment_attribution": reports.ad_payment_attribution,
+    "related_products": reports.related_products,
+    "user_segments": reports.user_segments,
     "export_session_report": reports.export_session_report,
     "read_ad_stream": runs.read_ad_stream_job,
     "stream_ad_blacklist": runs.stream_ad_blacklist,
