@@ -1,7 +1,8 @@
 """Runnable batch jobs: each takes a session and the folder of the shop's tables.
 
-Each function reads what it needs from ``root`` (``<root>/<table>.parquet``)
-and returns the job's result as a lazy DataFrame, except where a job's
+Each function reads what it needs from ``root`` (``<root>/<table>.parquet``),
+or from any :class:`ShopTables` passed in its place, such as those of a catalog
+database, and returns the job's result as a lazy DataFrame, except where a job's
 purpose is to write a table; those write first and return what they wrote.
 Report tables, checkpoints and scratch output live under the session's
 shared checkpoint folder (see :mod:`shopbeat.workspace`).
@@ -28,7 +29,7 @@ from ..operators.filters import (
 )
 from ..operators.joins import clicks_in, with_cities, with_products, with_users
 from ..sources.ad_topic import ad_lines, write_ad_log
-from ..sources.tables import ShopTables, ensure_database, save_table, typed_actions
+from ..sources.tables import ReportTables, ShopTables, ensure_database, save_table, store_tables, typed_actions
 from ..workspace import checkpoint_root, job_folder, run_folder
 from . import offline
 from .area import area_report
@@ -37,9 +38,9 @@ START_DATE, END_DATE = date(2018, 11, 1), date(2019, 12, 28)
 START_AGE, END_AGE = 20, 50
 
 
-def _tables(spark: SparkSession, root: str) -> ShopTables:
+def _tables(spark: SparkSession, root: str | ShopTables) -> ShopTables:
     checkpoint_root(spark)
-    return ShopTables(spark, root)
+    return root if isinstance(root, ShopTables) else ShopTables(spark, root)
 
 
 def _default_filtered(t: ShopTables) -> DataFrame:
@@ -233,31 +234,32 @@ def top_search_keywords(spark: SparkSession, root: str) -> DataFrame:
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
     """Top 10 categories over the standing conditions; appended to the category table."""
     report = offline.top_categories(_default_filtered(_tables(spark, root)), 10).checkpoint(eager=True)
-    offline.append_report(report.select(*offline.CATEGORY_COLUMNS), f"{_results(spark)}/category_top",
+    offline.append_report(report.select(*offline.CATEGORY_COLUMNS), _results(spark), "category_top",
                           offline.new_task_id())
     return report
 
 
-def _session_report(spark: SparkSession, root: str, only_top: bool, n: int) -> DataFrame:
+def _session_report(spark: SparkSession, root: str, only_top: bool, n: int) -> tuple[DataFrame, DataFrame]:
+    """The report, and its rows as stored under a new task id."""
     kept = _default_filtered(_tables(spark, root))
     if only_top:
         _, sessions = offline.category_and_session_reports(kept, 10, n)
         report = sessions.checkpoint(eager=True)
     else:
         report = offline.session_report(kept, None, n).checkpoint(eager=True)
-    offline.append_report(report.select("category_id", "session_id", "click_count"),
-                          f"{_results(spark)}/category_session_top", offline.new_task_id())
-    return report
+    stored = offline.append_report(report.select("category_id", "session_id", "click_count"), _results(spark),
+                                   "category_session_top", offline.new_task_id())
+    return report, stored
 
 
 def top_category_sessions(spark: SparkSession, root: str) -> DataFrame:
     """The 10 top sessions of each of the 10 top categories."""
-    return _session_report(spark, root, only_top=True, n=10)
+    return _session_report(spark, root, only_top=True, n=10)[0]
 
 
 def all_category_sessions(spark: SparkSession, root: str) -> DataFrame:
     """The 100 top sessions of every clicked category."""
-    return _session_report(spark, root, only_top=False, n=100)
+    return _session_report(spark, root, only_top=False, n=100)[0]
 
 
 def offline_task_run(spark: SparkSession, root: str, document: str | None = None) -> DataFrame:
@@ -269,6 +271,19 @@ def offline_task_run(spark: SparkSession, root: str, document: str | None = None
     return offline.offline_task_run(_tables(spark, root), _results(spark), conditions=document)
 
 
+def catalog_reports_run(spark: SparkSession, root: str, database: str = "shop_reports") -> DataFrame:
+    """Store the shop's tables in a catalog database and run the category, session and area reports from it.
+
+    The category and session rows are appended to the database's ``category_top`` and ``category_session_top``
+    tables under one new task id. Returns the area report.
+    """
+    names = ["user_visit_action", "user_info", "product_info", "city_info"]
+    stored = store_tables(_tables(spark, root), database, names, run_folder(spark, "warehouse"))
+    offline.offline_task_run(stored, ReportTables(spark, database=database))
+    # kept apart from the stored tables, which the next run replaces
+    return area_top_products(spark, stored).checkpoint()
+
+
 def export_category_report(spark: SparkSession, root: str, url: str | None = None,
                            table: str = "category_top") -> DataFrame:
     """Run the offline reports and append the category rows to a relational table.
@@ -287,14 +302,15 @@ def export_category_report(spark: SparkSession, root: str, url: str | None = Non
 
 def export_session_report(spark: SparkSession, root: str, url: str | None = None,
                           table: str = "category_session_top") -> DataFrame:
-    """Append the top sessions of the top categories, under a new task id, to a relational table.
+    """Append the top sessions of the top categories to a relational table, under the task id they are stored with.
 
     Without ``url`` the rows go to an embedded Derby database in the run's
     folder, which only this process can see.
     """
     if url is None:
         url = f"jdbc:derby:{run_folder(spark, 'export_session_report')}/db;create=true"
-    return offline.export_session_report(top_category_sessions(spark, root), url, table)
+    _, stored = _session_report(spark, root, only_top=True, n=10)
+    return offline.export_session_report(stored, url, table)
 
 
 def user_retention(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Sources and sinks: stored tables, the ad-click topic and relational tables."""
 
 from .ad_topic import ad_lines, read_ad_log_lines, read_ad_stream, write_ad_log
-from .jdbc import read_jdbc, write_jdbc
+from .jdbc import export_jdbc, read_jdbc, write_jdbc
 from .tables import (
+    ReportTables,
     ShopTables,
     read_catalog_table,
     read_partitioned,
@@ -11,12 +12,15 @@ from .tables import (
     replace_partitions,
     save_table,
     store_partitioned,
+    store_tables,
     typed_actions,
 )
 
 __all__ = [
+    "ReportTables",
     "ShopTables",
     "ad_lines",
+    "export_jdbc",
     "read_ad_log_lines",
     "read_ad_stream",
     "read_catalog_table",
@@ -27,6 +31,7 @@ __all__ = [
     "replace_partitions",
     "save_table",
     "store_partitioned",
+    "store_tables",
     "typed_actions",
     "write_ad_log",
     "write_jdbc",

@@ -66,6 +66,7 @@ JOBS = {
     "daily_session_report": reports.daily_session_report,
     "keyword_category_conversion": reports.keyword_category_conversion,
     "ad_payment_attribution": reports.ad_payment_attribution,
+    "catalog_reports_run": reports.catalog_reports_run,
     "related_products": reports.related_products,
     "user_segments": reports.user_segments,
     "export_session_report": reports.export_session_report,
