@@ -9,6 +9,7 @@ inside each task before the shuffle); every counter below starts from it.
 
 from __future__ import annotations
 
+from pandas import Timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +63,7 @@ def bad_ad_records(log: DataFrame) -> DataFrame:
 
 def ad_event_dates(log: DataFrame, zone: str = "Asia/Shanghai") -> DataFrame:
     """Each valid record's click time, its UTC day and its day in ``zone``."""
-    return ad_records(log).select(
+    return ad_records(log, "event_time", "date").select(
         "topic_part", "log_offset", "event_time",
         F.col("date").alias("event_date"),
         zone_date("event_time", zone).alias("local_date"),
@@ -112,16 +113,18 @@ def area_top_ads(records: DataFrame, n: int = 3) -> DataFrame:
 
 
 def ad_clicks_sliding(records: DataFrame, size: str = "1 hour", slide: str = "10 minutes") -> DataFrame:
-    """Clicks per ad in windows of ``size`` starting every ``slide`` from the epoch."""
-    return (
-        records.groupBy(F.window("event_time", size, slide), "ad_id")
-        .agg(F.count(F.lit(1)).alias("click_count"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "ad_id", "click_count",
-        )
-    )
+    """Clicks per ad in windows of ``size`` starting every ``slide`` from the epoch.
+
+    Where windows consist of whole slides, clicks are counted per slide first and the counts are added up, so
+    clicks are not copied into every window that holds them.
+    """
+    clicks = F.count(F.lit(1))
+    if Timedelta(size) % Timedelta(slide) == Timedelta(0):
+        slides = records.groupBy(F.window("event_time", slide), "ad_id").agg(clicks.alias("click_count"))
+        records = slides.select(F.col("window.start").alias("event_time"), "ad_id", "click_count")
+        clicks = F.sum("click_count")
+    return records.groupBy(F.window("event_time", size, slide), "ad_id").agg(clicks.alias("click_count")).select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "ad_id", "click_count")
 
 
 def clean_ad_clicks(counts: DataFrame, listed: DataFrame) -> DataFrame:
@@ -163,7 +166,7 @@ def ad_daily_reach_exact(records: DataFrame) -> DataFrame:
 def ad_daily_reach(records: DataFrame) -> DataFrame:
     """Approximate distinct users per UTC day and ad.
 
-    A HyperLogLog++ sketch per day and ad, exact for pairs with few users.
+    One HyperLogLog sketch per day and ad, so every count is an estimate.
     """
     return distinct_reach(records.select("date", "ad_id", "user_id"), ["date", "ad_id"], "user_id",
                           "user_reach")

@@ -200,7 +200,7 @@ def category_session_funnel(actions: DataFrame, by_day: bool = False) -> DataFra
 def category_session_reach(actions: DataFrame) -> DataFrame:
     """Approximate distinct sessions that clicked each category.
 
-    A HyperLogLog++ sketch per category, exact for categories with few sessions.
+    One HyperLogLog sketch per category, so every count is an estimate.
     """
     clicks = actions.where(F.col("click_category_id") != -1).select(
         F.col("click_category_id").alias("category_id"), "session_id"

@@ -397,8 +397,8 @@ def page_flow_conversion(spark: SparkSession, root: str) -> DataFrame:
 # --- ads in batch ----------------------------------------------------------------------------------
 
 
-def _records(spark: SparkSession, root: str) -> DataFrame:
-    return ads.ad_records(_tables(spark, root).ads_log)
+def _records(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return ads.ad_records(_tables(spark, root).ads_log, *columns)
 
 
 def parse_ad_log(spark: SparkSession, root: str) -> DataFrame:
@@ -418,7 +418,7 @@ def ad_event_date(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_user_ad_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Valid ad clicks per UTC day, user and ad over the whole log."""
-    return ads.daily_user_ad_clicks(_records(spark, root))
+    return ads.daily_user_ad_clicks(_records(spark, root, "date", "user_id", "ad_id"))
 
 
 def ad_blacklist(spark: SparkSession, root: str) -> DataFrame:
@@ -434,43 +434,43 @@ def blacklist_user_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_city_ad_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Valid ad clicks per UTC day, area, city and ad, as the lines name them."""
-    return ads.daily_city_ad_clicks(_records(spark, root))
+    return ads.daily_city_ad_clicks(_records(spark, root, "date", "area", "city", "ad_id"))
 
 
 def area_top_ads(spark: SparkSession, root: str) -> DataFrame:
     """The three most clicked ads per UTC day and area (ties broken by ad id)."""
-    return ads.area_top_ads(_records(spark, root), 3)
+    return ads.area_top_ads(_records(spark, root, "date", "area", "city", "ad_id"), 3)
 
 
 def ad_clicks_sliding(spark: SparkSession, root: str) -> DataFrame:
     """Clicks per ad in one-hour windows sliding every ten minutes."""
-    return ads.ad_clicks_sliding(_records(spark, root), "1 hour", "10 minutes")
+    return ads.ad_clicks_sliding(_records(spark, root, "event_time", "ad_id"), "1 hour", "10 minutes")
 
 
 def clean_ad_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Daily clicks per ad after removing every blacklisted user's clicks."""
-    counts = ads.daily_user_ad_clicks(_records(spark, root))
+    counts = ads.daily_user_ad_clicks(_records(spark, root, "date", "user_id", "ad_id"))
     return ads.clean_ad_clicks(counts, ads.blacklist(counts))
 
 
 def ad_log_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Per receiving day: valid records, records received after their click day, and the largest lag."""
-    return ads.ad_log_lateness(_records(spark, root))
+    return ads.ad_log_lateness(_records(spark, root, "date", "event_millis", "received_at"))
 
 
 def ad_daily_reach_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct users per UTC day and ad."""
-    return ads.ad_daily_reach(_records(spark, root))
+    return ads.ad_daily_reach(_records(spark, root, "date", "ad_id", "user_id"))
 
 
 def ad_daily_reach_exact(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct users per UTC day and ad."""
-    return ads.ad_daily_reach_exact(_records(spark, root))
+    return ads.ad_daily_reach_exact(_records(spark, root, "date", "ad_id", "user_id"))
 
 
 def area_hourly_ad_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Ad clicks per area and UTC hour of day, with the hour's share of the area."""
-    return ads.area_hourly_ad_clicks(_records(spark, root))
+    return ads.area_hourly_ad_clicks(_records(spark, root, "area", "event_millis"))
 
 
 def publish_ad_log(spark: SparkSession, root: str, path: str | None = None, format: str = "text",
@@ -480,7 +480,7 @@ def publish_ad_log(spark: SparkSession, root: str, path: str | None = None, form
     Without ``path`` the lines go to a text folder in the run's folder.
     Returns the published lines with the record each came from.
     """
-    lines = ad_lines(_records(spark, root))
+    lines = ad_lines(_records(spark, root, "event_millis", "area", "city", "user_id", "ad_id"))
     if format != "kafka" and path is None:
         path = f"{run_folder(spark, 'publish_ad_log')}/lines"
     write_ad_log(lines, path, format, **options)

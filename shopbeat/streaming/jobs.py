@@ -9,10 +9,11 @@ checkpoint resumes after the last committed batch, so no record is lost or
 counted twice.
 
 Records delivered twice share a partition and offset; ``dedupe_records``
-drops the copies with streaming de-duplication. Without a horizon its state
-keeps every key, like the counters themselves; with ``dedupe_horizon`` the
-state is bounded by a watermark on ``received_at``, which is exact as long
-as a copy arrives within the horizon of the original.
+drops the copies. Without a horizon its state keeps one bit for every record
+(see :mod:`shopbeat.streaming.copies`); with ``dedupe_horizon`` the state is
+bounded by a watermark on ``received_at``, which is exact as long as a copy
+arrives within the horizon of the original. Counters parse lines first and
+carry only the fields they count by.
 
 Counters have no watermark by default: a click counts under its own day
 however late it arrives, and state grows with the number of keys. The
@@ -33,14 +34,15 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions import utc_date
 from ..operators.ads import DEFAULT_THRESHOLD, ad_clicks, bad_ad_records, top_area_ads
 from ..sources.tables import replace_partitions
+from .copies import drop_copies
 from .sinks import (
     compact_latest,
     compact_members,
     distinct_members,
-    latest_of,
+    last_days,
     latest_values,
-    read_batches,
     read_batches_or_empty,
+    renew_days,
     write_batch,
 )
 
@@ -95,22 +97,27 @@ DRAIN = Trigger(processing_time=None, available_now=True)
 
 def dedupe_records(records: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
     """Drop topic records delivered twice (same ``topic_part`` and ``log_offset``)."""
-    keys = ["topic_part", "log_offset"]
     if dedupe_horizon is None:
-        return records.dropDuplicates(keys)
+        return drop_copies(records)
+    keys = ["topic_part", "log_offset"]
     return records.withWatermark("received_at", dedupe_horizon).dropDuplicatesWithinWatermark(keys)
 
 
-def stream_clicks(records: DataFrame, dedupe_horizon: str | None = None, watermark: str | None = None) -> DataFrame:
-    """Valid clicks of a record stream, one per topic record, with their UTC day.
+def stream_clicks(records: DataFrame, *columns: str, dedupe_horizon: str | None = None,
+                  watermark: str | None = None) -> DataFrame:
+    """Valid clicks of a record stream, one per topic record: their time, UTC day and the named ``columns``.
 
     With ``watermark`` one bound on click time holds for this step and for windows that follow: a record's key
     leaves state once its click time has passed, and a copy arriving after that is late and drops as well.
     ``dedupe_horizon`` bounds the keys by arrival time instead, where no watermark is set.
     """
+    kept = ["topic_part", "log_offset", "event_time", *columns]
+    clicks = ad_clicks(records).select(*kept, *(["received_at"] if dedupe_horizon and not watermark else []))
     if watermark is None:
-        return ad_clicks(dedupe_records(records, dedupe_horizon))
-    return ad_clicks(records).withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(["topic_part", "log_offset"])
+        clicks = dedupe_records(clicks, dedupe_horizon)
+    else:
+        clicks = clicks.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(["topic_part", "log_offset"])
+    return clicks.select(*kept, utc_date("event_time").alias("date"))
 
 
 def _start(writer, trigger: Trigger, checkpoint: str) -> StreamingQuery:
@@ -231,7 +238,8 @@ def run_blacklist(records: DataFrame, folder: str, threshold: int = DEFAULT_THRE
     (see :func:`daily_click_counts`) and that of the de-duplication, in place
     of ``dedupe_horizon``; the blacklist outlives evicted counters.
     """
-    counts = daily_click_counts(stream_clicks(records, dedupe_horizon, watermark), windowed=watermark is not None)
+    counts = daily_click_counts(
+        stream_clicks(records, "user_id", "ad_id", dedupe_horizon=dedupe_horizon, watermark=watermark), windowed=watermark is not None)
     return publish_counts(
         counts, f"{folder}/counters", f"{folder}/checkpoint", trigger,
         after_batch=blacklist_updater(f"{folder}/blacklist", threshold),
@@ -261,14 +269,14 @@ def read_daily_counters(spark: SparkSession, folder: str) -> DataFrame:
 def run_daily_clicks(records: DataFrame, folder: str, trigger: Trigger = Trigger(),
                      dedupe_horizon: str | None = None) -> StreamingQuery:
     """Running clicks per day, user and ad, changed counts published every batch."""
-    counts = daily_click_counts(stream_clicks(records, dedupe_horizon))
+    counts = daily_click_counts(stream_clicks(records, "user_id", "ad_id", dedupe_horizon=dedupe_horizon))
     return publish_counts(counts, f"{folder}/counters", f"{folder}/checkpoint", trigger)
 
 
 def run_city_clicks(records: DataFrame, folder: str, trigger: Trigger = Trigger(),
                     dedupe_horizon: str | None = None) -> StreamingQuery:
     """Running clicks per day, area, city and ad."""
-    counts = city_click_counts(stream_clicks(records, dedupe_horizon))
+    counts = city_click_counts(stream_clicks(records, "area", "city", "ad_id", dedupe_horizon=dedupe_horizon))
     return publish_counts(counts, f"{folder}/counters", f"{folder}/checkpoint", trigger)
 
 
@@ -279,34 +287,30 @@ def read_city_counters(spark: SparkSession, folder: str) -> DataFrame:
 # --- a published ranking --------------------------------------------------------------------
 
 
-def ranking_updater(counter_path: str, ranking_path: str, n: int = 3):
-    """A per-batch step that re-ranks the days touched by a batch.
+def run_area_top_ads(records: DataFrame, folder: str, n: int = 3, trigger: Trigger = Trigger(),
+                     dedupe_horizon: str | None = None) -> StreamingQuery:
+    """Running clicks per day, area and ad, with a published top-``n`` ranking per day and area.
 
-    The ranking is taken over the published totals (latest value per key),
-    never over one batch. The counter table is partitioned by day, so only
-    the touched days' folders are read, and only their partitions of the
-    ranking table are replaced. The days are joined, never collected, so a
-    click time of any year passes.
+    Each batch renews the published totals and the ranking of the days it touches, and reads no more than
+    those days' last totals, however many batches went before.
     """
-    def rerank(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        days = batch.select("date").distinct()
-        published = read_batches(spark, counter_path, AREA_COUNTS).join(days, "date", "left_semi")
-        totals = latest_of(published, ["date", "area", "ad_id"], AREA_COUNTS)
-        # a day's ranking is a few rows per area: one file per day
-        replace_partitions(top_area_ads(totals, n).repartition("date"), ranking_path, "date")
+    counts = area_click_counts(stream_clicks(records, "area", "ad_id", dedupe_horizon=dedupe_horizon))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            totals = renew_days(batch, f"{folder}/totals", batch_id, AREA_COUNTS, ["date", "area", "ad_id"])
+            # a day's ranking is a few rows per area: one file per day
+            replace_partitions(top_area_ads(totals, n).repartition("date"), f"{folder}/ranking", "date")
+        finally:
+            batch.unpersist()
 
-    return rerank
+    return _start(counts.writeStream.outputMode("update").foreachBatch(on_batch), trigger, f"{folder}/checkpoint")
 
 
-def run_area_top_ads(records: DataFrame, folder: str, n: int = 3, trigger: Trigger = Trigger(),
-                     dedupe_horizon: str | None = None) -> StreamingQuery:
-    """Running clicks per day, area and ad, with a published top-``n`` ranking per day and area."""
-    counts = area_click_counts(stream_clicks(records, dedupe_horizon))
-    return publish_counts(
-        counts, f"{folder}/counters", f"{folder}/checkpoint", trigger,
-        after_batch=ranking_updater(f"{folder}/counters", f"{folder}/ranking", n), by=("date",),
-    )
+def read_area_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The clicks per day, area and ad published by :func:`run_area_top_ads`."""
+    return last_days(spark, f"{folder}/totals", AREA_COUNTS)
 
 
 def read_area_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,7 +326,7 @@ def read_area_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def run_sliding_clicks(records: DataFrame, folder: str, size: str = "1 hour", slide: str = "10 minutes",
                        watermark: str = "2 hours", trigger: Trigger = Trigger()) -> StreamingQuery:
     """Clicks per ad in sliding windows, with all state bounded by one watermark on click time."""
-    counts = sliding_click_counts(stream_clicks(records, watermark=watermark), size, slide)
+    counts = sliding_click_counts(stream_clicks(records, "ad_id", watermark=watermark), size, slide)
     return publish_counts(counts, f"{folder}/counters", f"{folder}/checkpoint", trigger)
 
 
@@ -362,7 +366,7 @@ def run_clean_clicks(records: DataFrame, listed: DataFrame, folder: str, trigger
     ``listed`` is a static table, joined to every micro-batch; pass a stored
     table (not a computation over the log) so each batch reads it cheaply.
     """
-    clicks = stream_clicks(records, dedupe_horizon).join(listed.select("user_id"), "user_id", "left_anti")
+    clicks = stream_clicks(records, "area", "city", "user_id", "ad_id", dedupe_horizon=dedupe_horizon).join(listed.select("user_id"), "user_id", "left_anti")
     out = clicks.select("topic_part", "log_offset", "event_time", "area", "city", "user_id", "ad_id")
     return write_files(out, f"{folder}/files", f"{folder}/checkpoint", trigger)
 

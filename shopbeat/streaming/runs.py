@@ -32,17 +32,27 @@ ARCHIVE = T.StructType([
 QUARANTINE = T.StructType(list(schemas.AD_LOG.fields) + [T.StructField("reason", T.StringType())])
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
-    """A session for a new stream whose state is split into ``state_partitions``.
+    """A session for a new stream, with the caller's settings and its state in RocksDB.
 
-    A stream fixes its number of state partitions when its checkpoint is
-    created, from ``spark.sql.shuffle.partitions``. The runs here start
-    fresh checkpoints, so they size the state to the cluster's parallelism
-    in a session of their own, leaving the caller's settings untouched.
+    A stream fixes its state store and the number of its state partitions
+    when its checkpoint is created. Here state lies outside the JVM's heap,
+    unless the caller's session names another store, and is split into
+    ``state_partitions``, by default the cluster's parallelism. The caller's
+    session is left as it is.
     """
     session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
     parts = state_partitions or max(1, spark.sparkContext.defaultParallelism)
     session.conf.set("spark.sql.shuffle.partitions", str(parts))
+    if STATE_STORE not in spark.conf.getAll:
+        session.conf.set(STATE_STORE, ROCKSDB)
     return session
 
 

@@ -12,6 +12,9 @@ value up to a batch into a new snapshot folder beside it
 snapshot plus the batches after it, so older batch partitions are no longer
 read. Nothing is deleted: old partitions can be removed by the storage's
 retention policy once a snapshot covers them.
+
+A table whose days are read back by every batch keeps whole days instead (see
+:func:`renew_days`), so its size and reads do not grow with the batches.
 """
 
 from __future__ import annotations
@@ -60,7 +63,9 @@ def _newest_snapshot(spark: SparkSession, path: str, schema: T.StructType):
     try:
         snapshots = spark.read.schema(snapshot_schema).parquet(snapshots_path(path))
         upto = snapshots.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None, None
     if upto is None:
         return None, None
@@ -139,5 +144,51 @@ def read_batches_or_empty(spark: SparkSession, path: str, schema: T.StructType)
         df = read_batches(spark, path, schema)
         df.schema  # resolves the path
         return df
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], _with_batch(schema))
+
+
+SLOT_COLUMN = "slot"
+
+
+def _stored_days(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every kept version of the days at ``path``; none if nothing was written yet."""
+    fields = [*schema.fields, T.StructField(BATCH_COLUMN, T.LongType()), T.StructField(SLOT_COLUMN, T.IntegerType())]
+    try:
+        return spark.read.schema(T.StructType(fields)).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], T.StructType(fields))
+
+
+def _last_versions(days: DataFrame, schema: T.StructType) -> DataFrame:
+    last = days.groupBy("date").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    return days.join(last, ["date", BATCH_COLUMN], "left_semi").select(*schema.fieldNames(), BATCH_COLUMN, SLOT_COLUMN)
+
+
+def renew_days(batch: DataFrame, path: str, batch_id: int, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Write the days that ``batch`` touches anew, with its values in place of earlier ones; returns those days.
+
+    A day has two slots. The new version takes the one that does not hold the last version of an earlier
+    batch, so a batch that runs again finds what it found the first time.
+    """
+    spark = batch.sparkSession
+    touched = F.broadcast(batch.select("date").distinct())
+    stored = _stored_days(spark, path, schema).where(F.col(BATCH_COLUMN) < batch_id).join(touched, "date", "left_semi")
+    before = _last_versions(stored, schema)
+    slots = before.groupBy("date").agg((1 - F.max(SLOT_COLUMN)).alias(SLOT_COLUMN))
+    rows = before.drop(SLOT_COLUMN).unionByName(batch.select(*schema.fieldNames(), F.lit(batch_id).cast("long").alias(BATCH_COLUMN)))
+    renewed = latest_of(rows, keys, schema).join(slots, "date", "left").withColumns(
+        {BATCH_COLUMN: F.lit(batch_id).cast("long"), SLOT_COLUMN: F.coalesce(SLOT_COLUMN, F.lit(0))})
+    renewed.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "date", SLOT_COLUMN).parquet(path)
+    written = _stored_days(spark, path, schema).where(F.col(BATCH_COLUMN) == batch_id)
+    return written.select(*schema.fieldNames())
+
+
+def last_days(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The last version of every day of a table written by :func:`renew_days`."""
+    return _last_versions(_stored_days(spark, path, schema), schema).select(*schema.fieldNames())

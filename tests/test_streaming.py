@@ -7,6 +7,7 @@ one file per micro-batch, so batches split the log in arbitrary places.
 from __future__ import annotations
 
 import tempfile
+from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from shopbeat.operators import ads
 from shopbeat.sources.ad_topic import read_ad_stream
 from shopbeat.sources.tables import read_table
-from shopbeat.streaming import jobs
-from shopbeat.streaming.sinks import write_batch
+from shopbeat.streaming import copies, jobs, runs
+from shopbeat.streaming.sinks import renew_days, write_batch
 
 from .conftest import data_dir, spark_rows
 from .helpers import ad_log, click_lines
@@ -203,3 +204,77 @@ def test_bounded_dedupe_drops_copies_that_arrive_within_the_horizon(spark, log):
     _drain(jobs.run_daily_clicks(stream_from(spark, source), folder, trigger=jobs.DRAIN, dedupe_horizon="30 days"))
     expected = ads.daily_user_ad_clicks(ads.ad_records(log))
     assert spark_rows(jobs.read_daily_counters(spark, folder)) == spark_rows(expected)
+
+
+def test_copies_are_found_after_restarts_with_one_bit_of_state_per_record(spark, monkeypatch):
+    monkeypatch.setattr(copies, "BLOCK", 64)  # so that records fall into several bitmaps
+    source, folder = (tempfile.mkdtemp(prefix=p) for p in ("source-", "job-"))
+    far = datetime(9999, 12, 31, tzinfo=timezone.utc)
+    for nth, (start, n) in enumerate([(0, 150), (100, 100), (0, 200), (190, 20)]):
+        rows = ad_log(spark, *(f"line {i}" for i in range(start, start + n)), start_offset=start)
+        rows = rows.withColumn("received_at", F.lit(far))
+        rows.unionByName(rows.limit(9)).coalesce(1).write.parquet(f"{source}/{nth}")
+        _drain(jobs.run_dedupe(stream_from(spark, source), folder, trigger=jobs.DRAIN))
+    found = jobs.read_files(spark, folder)
+    assert sorted(r["log_offset"] for r in found.select("log_offset").collect()) == list(range(210))
+    assert found.where(F.col("line") != F.concat(F.lit("line "), "log_offset")).isEmpty()
+    assert found.select("received_at").distinct().where(F.col("received_at") == F.lit(far)).count() == 1
+
+
+def test_new_streams_keep_state_in_rocksdb_and_the_callers_settings(spark):
+    source, folder = (tempfile.mkdtemp(prefix=p) for p in ("source-", "job-"))
+    ad_log(spark, *click_lines(3, user=1, ad=1)).coalesce(1).write.parquet(f"{source}/a")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7654321")
+    try:
+        session = runs.stream_session(spark, 3)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "7654321"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    _drain(jobs.run_daily_clicks(stream_from(session, source), folder, trigger=jobs.DRAIN))
+    started = spark.read.text(f"{folder}/checkpoint/offsets/0").where("value like '%RocksDBStateStoreProvider%'")
+    assert started.count() == 1
+    spark.conf.set(runs.STATE_STORE, runs.ROCKSDB.replace("RocksDB", "HDFSBacked"))
+    try:
+        assert "HDFSBacked" in runs.stream_session(spark).conf.get(runs.STATE_STORE)
+    finally:
+        spark.conf.unset(runs.STATE_STORE)
+
+
+def test_ranking_reads_two_slots_of_a_day_at_most_and_survives_a_replay(spark):
+    folder = tempfile.mkdtemp(prefix="days-")
+    keys, days = ["date", "area", "ad_id"], [date(2019, 12, 1), date(2019, 12, 2)]
+
+    def batch(*rows):
+        return spark.createDataFrame([(days[d], "North", ad, n) for d, ad, n in rows], jobs.AREA_COUNTS)
+
+    expected = {}
+    for nth in range(7):
+        rows = [(nth % 2, 1, nth + 1), (0, nth, 5)]
+        expected |= {(days[d], ad): n for d, ad, n in rows}
+        for _ in range(2):  # a batch may run again
+            renewed = renew_days(batch(*dict.fromkeys(rows)), f"{folder}/totals", nth, jobs.AREA_COUNTS, keys)
+            touched = {days[0], days[nth % 2]}
+            assert {(r[0], r[2]): r[3] for r in renewed.collect()} == {k: n for k, n in expected.items() if k[0] in touched}
+    assert {(r[0], r[2]): r[3] for r in jobs.read_area_totals(spark, folder).collect()} == expected
+    slots = {tuple(part for part in name.split("/") if "=" in part)
+             for name in spark.read.parquet(f"{folder}/totals").inputFiles()}
+    assert len(slots) == 4
+
+
+def test_ranking_takes_click_times_of_any_year(spark):
+    source, folder = (tempfile.mkdtemp(prefix=p) for p in ("source-", "job-"))
+    far = 250_000_000_000_000  # in the year 9892
+    for nth, millis in enumerate((far, 400_000_000_000_000, far)):
+        ad_log(spark, *click_lines(2, user=1, ad=1, millis=millis), start_offset=2 * nth).coalesce(1).write.parquet(f"{source}/{nth}")
+        _drain(jobs.run_area_top_ads(stream_from(spark, source), folder, trigger=jobs.DRAIN))
+    found = jobs.read_area_ranking(spark, folder).select(F.unix_date("date"), "click_count")
+    assert sorted(tuple(r) for r in found.collect()) == [(far // 86_400_000, 4), (400_000_000_000_000 // 86_400_000, 2)]
+
+
+def test_windows_of_whole_slides_equal_counting_in_every_window(spark, log):
+    records = ads.ad_records(log, "event_time", "ad_id")
+    for size, slide in (("1 hour", "10 minutes"), ("45 minutes", "10 minutes")):
+        direct = records.groupBy(F.window("event_time", size, slide), "ad_id").count()
+        expected = direct.select("window.start", "window.end", "ad_id", "count")
+        assert spark_rows(ads.ad_clicks_sliding(records, size, slide)) == spark_rows(expected)
