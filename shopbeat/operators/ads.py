@@ -118,13 +118,20 @@ def ad_clicks_sliding(records: DataFrame, size: str = "1 hour", slide: str = "10
     Where windows consist of whole slides, clicks are counted per slide first and the counts are added up, so
     clicks are not copied into every window that holds them.
     """
-    clicks = F.count(F.lit(1))
-    if Timedelta(size) % Timedelta(slide) == Timedelta(0):
-        slides = records.groupBy(F.window("event_time", slide), "ad_id").agg(clicks.alias("click_count"))
-        records = slides.select(F.col("window.start").alias("event_time"), "ad_id", "click_count")
-        clicks = F.sum("click_count")
-    return records.groupBy(F.window("event_time", size, slide), "ad_id").agg(clicks.alias("click_count")).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "ad_id", "click_count")
+    step, length = (int(Timedelta(x) / Timedelta("1us")) for x in (slide, size))
+    if length % step:
+        windows = records.groupBy(F.window("event_time", size, slide), "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
+        return windows.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                              "ad_id", "click_count")
+    micros = F.unix_micros("event_time")
+    nth = F.expr(f"unix_micros(event_time) div {step}") - F.when(micros % step < 0, 1).otherwise(0)
+    slides = records.groupBy("ad_id", nth.alias("nth")).agg(F.count(F.lit(1)).alias("clicks"))
+    held = slides.select("ad_id", "clicks", F.explode(F.array(*(F.col("nth") - n for n in range(length // step)))).alias("nth"))
+    windows = held.groupBy("ad_id", "nth").agg(F.sum("clicks").alias("click_count"))
+    start = F.try_multiply("nth", F.lit(step))  # null for a window that begins before the first timestamp
+    end = F.try_add(start, F.lit(length))
+    return windows.select(F.timestamp_micros(start).alias("window_start"), F.timestamp_micros(end).alias("window_end"),
+                          "ad_id", "click_count")
 
 
 def clean_ad_clicks(counts: DataFrame, listed: DataFrame) -> DataFrame:

@@ -278,3 +278,11 @@ def test_windows_of_whole_slides_equal_counting_in_every_window(spark, log):
         direct = records.groupBy(F.window("event_time", size, slide), "ad_id").count()
         expected = direct.select("window.start", "window.end", "ad_id", "count")
         assert spark_rows(ads.ad_clicks_sliding(records, size, slide)) == spark_rows(expected)
+
+
+def test_windows_before_1970_and_at_the_ends_of_time(spark):
+    lines = [line for millis in (-1, 0, -9_223_372_036_854_775, 9_223_372_036_854_775)
+             for line in click_lines(1, user=1, ad=1, millis=millis)]
+    found = ads.ad_clicks_sliding(ads.ad_records(ad_log(spark, *lines)), "20 minutes", "10 minutes")
+    near = found.select(F.unix_millis("window_start").alias("at"), "click_count").where("abs(at) < 1e9").collect()
+    assert sorted(tuple(r) for r in near) == [(-1_200_000, 1), (-600_000, 2), (0, 1)]
