@@ -14,8 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 21
-_BASE = 0x9E3779B97F4A7C15
-_BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256).astype(np.uint64)
+_PRIME = 2**61 - 1
+_BASE = 0x9E3779B97F4A7C15 % _PRIME
+_BYTE_CODES = np.random.default_rng(20).integers(1, _PRIME, 256).astype(np.uint64)
 
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
@@ -61,6 +62,23 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+_LOW, _P = np.uint64(2**31 - 1), np.uint64(_PRIME)
+_1, _30, _31, _61 = (np.uint64(n) for n in (1, 30, 31, 61))
+
+
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """``x`` modulo the prime."""
+    x = (x & _P) + (x >> _61)
+    return np.where(x >= _P, x - _P, x)
+
+
+def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Products modulo the prime 2^61 - 1 of numbers below it, by halves that fit 64 bits."""
+    a1, a0, b1, b0 = a >> _31, a & _LOW, b >> _31, b & _LOW
+    middle = a1 * b0 + a0 * b1
+    return _reduced((a1 * b1 << _1) + (middle >> _30) + ((middle & (_LOW >> _1)) << _31) + a0 * b0)
+
+
 class _Powers:
     """Powers of the hash base and of its inverse, extended on demand."""
 
@@ -68,38 +86,45 @@ class _Powers:
 
     @classmethod
     def to(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            size = max(n, SLICE_BYTES + 1)
-            for name, factor in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
-                powers = np.full(size, factor, np.uint64)
-                powers[0] = 1
-                setattr(cls, name, np.cumprod(powers, dtype=np.uint64))
+        for name, factor in (("up", _BASE), ("down", pow(_BASE, -1, _PRIME))):
+            powers = getattr(cls, name)
+            while len(powers) < n:
+                next_ = np.uint64(pow(factor, len(powers), _PRIME))
+                powers = np.concatenate([powers, _times(powers, next_)])
+            setattr(cls, name, powers)
         return cls.up, cls.down
 
 
 class SpanHashes:
     """Hashes of any spans of a symbol sequence, equal for equal spans, from one pass of prefix sums.
 
-    Symbols are bytes, or 64-bit hashes of longer units such as words.
+    Symbols are bytes, or 64-bit hashes of longer units such as words. Sums are polynomials modulo a prime:
+    modulo a power of two, long texts of two alternating words would collide.
     """
 
     def __init__(self, symbols: np.ndarray):
         self.size = len(symbols)
-        if symbols.dtype == np.uint8:
-            symbols = _BYTE_CODES[symbols]
+        symbols = _BYTE_CODES[symbols] if symbols.dtype == np.uint8 else _reduced(symbols)
         up, self._down = _Powers.to(self.size + 1)
-        self._sums = np.zeros(self.size + 1, np.uint64)
-        np.cumsum(symbols * up[: self.size], dtype=np.uint64, out=self._sums[1:])
+        terms = _times(symbols, up[: self.size])
+        self._low, self._high = np.zeros(self.size + 1, np.uint64), np.zeros(self.size + 1, np.uint64)
+        np.cumsum(terms & _LOW, dtype=np.uint64, out=self._low[1:])
+        np.cumsum(terms >> _31, dtype=np.uint64, out=self._high[1:])
+
+    def _between(self, start, end, down: np.ndarray) -> np.ndarray:
+        high = self._high[end] - self._high[start]
+        sums = (high >> _30) + ((high & (_LOW >> _1)) << _31) + self._low[end] - self._low[start]
+        return mixed(_times(_reduced(sums), down))
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mixed((self._sums[ends] - self._sums[starts]) * self._down[starts])
+        return self._between(starts, ends, self._down[starts])
 
     def windows(self, width: int) -> np.ndarray:
         """Hash of the ``width`` symbols from every position that has as many."""
         n = self.size - width + 1
         if n <= 0:
             return np.zeros(0, np.uint64)
-        return mixed((self._sums[width:] - self._sums[:n]) * self._down[:n])
+        return self._between(slice(0, n), slice(width, None), self._down[:n])
 
 
 def word_symbols(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
