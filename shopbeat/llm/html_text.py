@@ -22,22 +22,24 @@ from pyspark.sql import DataFrame
 MIXED, CONTENT, OTHER = range(3)
 _LABEL = "data-label"
 _HIDDEN = ("script", "style", "template", "noscript", "svg", "title", "textarea", "select", "iframe", "object")
-_TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(_HIDDEN) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9-]*+)")
+_ATTRIBUTES = re.compile(r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?=>)")
+_HIDDEN_ENDS = {name: re.compile(rf"</{name}(?![a-z0-9-])", re.I) for name in _HIDDEN}
 _NAMED = re.compile(r"\b(class|id|role|data-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Elements inside a line of text; all others start a block.
 INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data dfn em font i img input ins kbd label mark q s samp small span strike strong "
-    "sub sup time tt u var wbr del button picture source".split())
+    "a abbr b bdi bdo big cite code data dfn em font i img input ins kbd mark q s samp small span strike strong "
+    "sub sup time tt u var wbr del picture source".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: A start tag that ends an open element of these kinds.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}}
 
+_CELLS = "<table>" + "<tr><td>Text<td>Text" * 10 + "</table>"
+_SOURCES = "<ul>" + "<li><a>Source</a>" * 12 + "</ul>"
 _PARAGRAPHS = "<p>Text" * 8 + "<ul>" + "<li>Point" * 4 + "</ul><h2>Part</h2>" + "<p>Text" * 8
 #: Made-up pages with the state of subtrees in ``data-label``; unlabelled elements are mixed.
-LABELLED_PAGES = tuple(page.replace("@P@", _PARAGRAPHS) for page in (
+LABELLED_PAGES = tuple(page.replace("@P@", _PARAGRAPHS).replace("@C@", _CELLS).replace("@S@", _SOURCES) for page in (
     """<html><body><header data-label=other><div class=logo>Site</div><nav class=menu><ul><li><a>Home</a><li><a>News</a></ul>
     </nav></header><div class="ad banner" data-label=other>Buy now</div><article data-label=content><h1>Title</h1>@P@<form class=newsletter data-label=other><p>Sign up</form><ul><li>Point<li>Point</ul><blockquote><p>Said</blockquote><aside data-label=other class=related>
     <h3>Related</h3><ul><li><a>More</a></ul></aside></article><section id=comments class=comments data-label=other><h2>Comments</h2>
@@ -45,7 +47,7 @@ LABELLED_PAGES = tuple(page.replace("@P@", _PARAGRAPHS) for page in (
     </footer></body></html>""",
     """<body><div id=wrapper class=page><div class="top header" data-label=other><p>Name</p></div><ul class="nav breadcrumb" data-label=other>
     <li><a>Up</a></ul><div class="main container"><div class="post content entry" data-label=content><h1>Title</h1><div class="text body">@P@</div><p>Text
-    <pre>code</pre><table><tr><td>1<td>2</table><div class="share social" data-label=other><a>Send</a></div><p>Text</div>
+    <pre>code</pre>@C@<div class="share social" data-label=other><a>Send</a></div><p>Text</div>
     <div class="sidebar widget" data-label=other><h3>Topics</h3><p>List</p><div class="promo sponsored advert ads"><p>Offer</p></div></div></div>
     <div class="cookie notice consent popup" data-label=other><p>We use cookies</p><form class=newsletter><p>Sign up</p></form></div>
     <div class="footer copyright" data-label=other><p>Terms</p></div></div></body>""",
@@ -58,9 +60,53 @@ LABELLED_PAGES = tuple(page.replace("@P@", _PARAGRAPHS) for page in (
     """<body><div class="article main" data-label=content>@P@</div><div class="comments" data-label=other><p>Reply</div></body>""",
     """<body><h1 data-label=content>Title</h1><p data-label=content>Text<p data-label=content>Text<p data-label=content>Text
     <div class=menu data-label=other><a>Next</a></div></body>""",
+    """<body><article data-label=content><h1>Title</h1>@P@<p><a>Linked</a><p><a>Linked</a><h2>Sources</h2>@S@<ol><li><a>Five</a><li><a>Six</a></ol><button data-label=other>Send</button><p>Text</article>
+    <button data-label=other>Up</button><form data-label=other><label>Name</label><button>Go</button></form></body>""",
+    """<body><table><tr data-label=other><td><a>Home</a><td><a>News</a><td><a>Shop</a></tr><tr><td data-label=other><a>One</a><br><a>Two</a>
+    <td data-label=content><h1>Title</h1>@P@</tr><tr data-label=other><td><a>Terms</a></tr></table></body>""",
+    """<body><table><tr><td data-label=other><a>Home</a><td data-label=other><a>News</a></tr><tr><td data-label=content>Text</tr><tr>
+    <td data-label=content><p>Text<p>Text</tr></table></body>""",
+    """<body><div data-label=content><div><h1>Title</h1></div><div>Text</div><div><div><p>Text<p>Text</div></div><div><p>Text</div></div></body>""",
+    """<body><div data-label=content><p>Text</div><div data-label=content><div>Text</div><div>Text</div></div></body>""",
 ))
 
 
+def _tags(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """``(start, end, slash, name, attributes)`` of the page's tags; comments and hidden elements have no name.
+
+    The scan only moves forward, however the page is made up: what is once found to have no end is not looked
+    for again. A quote without an end makes later tags end at their first ``>``; an element that hides its
+    content but never ends hides nothing, save for scripts and styles, which run to the end of the page.
+    """
+    last, quotes, endless = page.rfind(">"), True, set()
+    at = page.find("<")
+    while 0 <= at < last:
+        if page.startswith("<!--", at):
+            end = page.find("-->", at + 4)
+            end = len(page) if end < 0 else end + 3
+            yield at, end, "", "", ""
+        elif page[at + 1] in "!?":
+            end = page.find(">", at) + 1
+            yield at, end, "", "", ""
+        elif tag := _TAG.match(page, at):
+            found = _ATTRIBUTES.match(page, tag.end()) if quotes else None
+            quotes = found is not None
+            end = (found.end() if found else page.find(">", tag.end())) + 1
+            slash, name, attributes = tag[1], tag[2].lower(), page[tag.end() : end - 1]
+            if name in _HIDDEN and not slash and name not in endless and not (name == "svg" and attributes.endswith("/")):
+                close = _HIDDEN_ENDS[name].search(page, end)
+                if close:
+                    end, name = close.start(), ""
+                elif name in ("script", "style"):
+                    end, name = len(page), ""
+                else:
+                    endless.add(name)
+            yield at, end, slash, name, attributes
+        else:
+            end = at + 1
+        at = page.find("<", end)
+
+
 @dataclass
 class _Tree:
     """Block elements in page order: parent, features and given label of each, and the text pieces."""
@@ -76,18 +122,14 @@ def parse_page(page: str) -> _Tree:
     tree = _Tree([-1], [("root",)], [None], [])
     stack, open_ = [("", 0)], Counter()
     text: list[str] = []
-    linked = [0, 0]  # characters in links, and in all, of the block's text
+    linked, sizes = [0], [0]  # characters of each element's own text, in links and in all
     at = in_link = 0
 
     def flush() -> None:
         words = " ".join(html.unescape("".join(text)).split())
         if words:
-            node = stack[-1][1]
-            if linked[0] * 2 > linked[1]:
-                tree.features[node] += ("links",)
-            tree.pieces.append((node, words))
+            tree.pieces.append((stack[-1][1], words))
         text.clear()
-        linked[:] = 0, 0
 
     def close(depth: int) -> None:
         flush()
@@ -98,24 +140,23 @@ def parse_page(page: str) -> _Tree:
     def take(piece: str) -> None:
         text.append(piece)
         size = len(piece.strip())
-        linked[0] += size * (in_link > 0)
-        linked[1] += size
-
-    for token in _TOKENS.finditer(page):
-        if token.start() > at:
-            take(page[at : token.start()])
-        at = token.end()
-        name = (token[3] or "").lower()
+        linked[stack[-1][1]] += size * in_link
+        sizes[stack[-1][1]] += size
+
+    for start, end, slash, name, attributes in _tags(page):
+        if start > at:
+            take(page[at:start])
+        at = end
         if not name:
             continue
         if name == "a":
-            in_link = 0 if token[2] else 1
+            in_link = 0 if slash else 1
         if name in INLINE:
             continue
         if name in _VOID:
             text.append(" ")
             continue
-        if token[2]:
+        if slash:
             if open_[name] > 0:
                 close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name))
             continue
@@ -124,7 +165,7 @@ def parse_page(page: str) -> _Tree:
         if stack[-1][0] == "p" or stack[-1][0] in ended:
             close(len(stack) - 1)
         label, words = None, set()
-        for found in _NAMED.finditer(token[4]) if token[4] else ():
+        for found in _NAMED.finditer(attributes) if attributes else ():
             value = (found[2] or found[3] or found[4] or "").lower()
             if found[1].lower() == _LABEL:
                 label = CONTENT if value == "content" else OTHER
@@ -133,10 +174,15 @@ def parse_page(page: str) -> _Tree:
         tree.parents.append(stack[-1][1])
         tree.features.append((f"<{name}>", *sorted(words)))
         tree.labels.append(label)
+        linked.append(0)
+        sizes.append(0)
         stack.append((name, len(tree.parents) - 1))
         open_[name] += 1
     take(page[at:])
     flush()
+    for node, size in enumerate(sizes):
+        if size:
+            tree.features[node] += ("links" if linked[node] * 2 > size else "words",)
     return tree
 
 
