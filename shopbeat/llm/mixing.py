@@ -65,8 +65,8 @@ def mix_plan(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), ratio:
 
     Sources in code point order (null last) weigh ``weights``, repeated as needed, and share ``ratio`` times
     all words; a source's target stops at ``repeats`` times its words. ``taken`` counts the words of all
-    copies, and ``copies(shard, words)`` lists them; the copy at the end of a source's target is cut, so
-    that sources meet their targets exactly. ``documents`` has ``doc_id``, ``source`` and ``text``; a null or
+    copies, and ``copies(shard, words)`` lists them. Texts are taken whole: the copy at the end of a source's
+    target is taken if that ends nearer the target than leaving it. ``documents`` has ``doc_id``, ``source`` and ``text``; a null or
     empty text has size 0 and is never taken. The driver sees one row of totals for each source.
     """
     spark = documents.sparkSession
@@ -109,7 +109,7 @@ def mix_plan(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), ratio:
         block = (F.col("factor") * F.floor(at / block_words) + F.col("shift")) % F.col("blocks")
         part = dealt.toDF("nth", f"shard{copy}", "block")
         placed = placed.withColumn("block", block).join(part, ["nth", "block"], "left").drop("block")
-        taken = F.greatest(F.least(F.col("budget") - at, "size"), F.lit(0).cast("long"))
+        taken = F.when(2 * (F.col("budget") - at) >= F.col("size"), F.col("size")).otherwise(0)
         copies.append(F.struct(F.col(f"shard{copy}").alias("shard"), taken.alias("words")))
     copies = F.filter(F.array(*copies), lambda x: x["words"] > 0)
     taken = F.aggregate(copies, F.lit(0).cast("long"), lambda total, x: total + x["words"])
@@ -119,17 +119,13 @@ def mix_plan(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), ratio:
 def mix_sources(documents: DataFrame, seed: int = 7, **options) -> DataFrame:
     """The mix itself: a row for every copy, with its ``shard``, in random order within the shard.
 
-    Takes the options of :func:`mix_plan`. All columns stay, save that ``shard`` and ``copy`` are new; a cut
-    copy holds the first words of its text. Needs unique ids.
+    Takes the options of :func:`mix_plan`. All columns stay, save that ``shard`` and ``copy`` are new. Needs
+    unique ids: rows that share an id are each taken as often as all of them.
     """
     documents = documents.drop("shard", "copy")
-    plan = mix_plan(documents, seed=seed, **options).select(
-        "doc_id", F.col("size").alias("_size"), F.posexplode("copies").alias("copy", "_taken"))
-    start = F.format_string(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){%d}+", "_taken.words")
-    text = F.when(F.col("_taken.words") < F.col("_size"), F.regexp_substr("text", start))
+    plan = mix_plan(documents, seed=seed, **options).select("doc_id", F.posexplode("copies").alias("copy", "taken"))
+    plan = plan.select("doc_id", F.col("taken.shard").alias("shard"), "copy")
     return (
-        documents.join(plan, "doc_id")
-        .withColumn("text", F.coalesce(text, "text")).withColumn("shard", F.col("_taken.shard"))
+        documents.join(plan, "doc_id").select(*documents.columns, "shard", "copy")
         .repartition("shard").sortWithinPartitions("shard", F.xxhash64("doc_id", "copy", F.lit(seed)))
-        .select(*documents.columns, "shard", "copy")
     )
