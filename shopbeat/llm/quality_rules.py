@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs are proven on labelled documents to reject few good ones.
 
-Each rule rejects documents that score above a cutoff. Within a stratum (a language) the cutoffs of a
-rule are tried from the loosest to the strictest: one is accepted while an exact binomial test on the
-labelled good documents shows, at the family's confidence, that it rejects no more than its share of
-them, and the first failure ends the rule. Testing in a fixed order needs no correction over cutoffs;
-rules and strata share the error level by Bonferroni. A stratum with too few labels gets no cutoffs.
+Each rule rejects documents that score above a cutoff. All rules are tightened together, a cutoff at a time
+in a fixed order from the loosest to the strictest. Within a stratum (a language) a step is accepted while an
+exact binomial test on the labelled good documents shows, at the family's confidence, that all cutoffs so far
+reject no more than the allowed share of them; the first failure ends the stratum. Testing in a fixed order
+needs no correction over steps, and strata share the error level by Bonferroni. Every accepted step keeps the
+promise, so the one is used that best tells the labelled good documents from all others.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ RULES: dict[str, tuple[str, tuple[float, ...]]] = {
     "short_words": ("n_words / word_chars", (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.35)),
 }
 
+#: ``(rule, cutoff)`` in the order in which cutoffs are tried: each rule passes evenly from its first to its last.
+STEPS = tuple((rule, cutoff) for _, rule, cutoff in sorted(
+    ((nth + 1) / len(cutoffs), rule, cutoff) for rule, (_, cutoffs) in RULES.items() for nth, cutoff in enumerate(cutoffs)))
+
 
 @dataclass(frozen=True)
 class FittedRules:
@@ -137,35 +142,46 @@ def _binomial_tail(rejected: int, total: int, rate: float) -> float:
     return math.exp(top) * sum(math.exp(x - top) for x in logs)
 
 
+def _first_step(measures: str) -> Column:
+    """The first of ``STEPS`` that rejects a document; null if none does."""
+    return F.array_min(F.array(*(
+        F.when(F.expr(_scored(rule, measures)) > cutoff, F.lit(nth)) for nth, (rule, cutoff) in enumerate(STEPS))))
+
+
 def fit_rules(documents: DataFrame, labels: DataFrame, stratum: str = "lang", false_rejects: float = 0.01,
               error: float = 0.05) -> FittedRules:
     """Cutoffs that together reject at most ``false_rejects`` of a stratum's good documents.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 for good). The statement holds for all strata at once with
-    probability ``1 - error``. Every labelled document counts; one row of counts per stratum that has
-    enough labels for any cutoff reaches the driver.
+    probability ``1 - error``. Every labelled document counts; one short row per stratum that has enough
+    labels for any cutoff reaches the driver (at the defaults 299, or 436 with four strata).
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    rate = false_rejects / len(RULES)
-    enough = math.ceil(math.log(len(RULES) / error) / rate)
-    counts = [
-        F.count_if(F.expr(_scored(rule, "measures")) > cutoff).alias(f"{rule}_{nth}")
-        for rule, (_, cutoffs) in RULES.items() for nth, cutoff in enumerate(cutoffs)
-    ]
+    enough = math.ceil(math.log(error) / math.log1p(-false_rejects))
     measured = with_measures(documents.select("doc_id", "text", F.col(stratum).alias("stratum")))
-    measured = measured.where(~base_failed()).select("doc_id", "stratum", "measures")
+    measured = measured.where(~base_failed()).select("doc_id", "stratum", _first_step("measures").alias("step"))
+    good_one = F.col("good").isNotNull()
     rows = (
-        measured.join(good, "doc_id", "left_semi").groupBy("stratum")
-        .agg(F.count("*").alias("total"), *counts).where(F.col("total") >= enough).collect()
+        measured.join(good.withColumn("good", F.lit(True)), "doc_id", "left").groupBy("stratum", "step")
+        .agg(F.count_if(good_one).alias("good"), F.count_if(~good_one).alias("rest")).groupBy("stratum")
+        .agg(F.sum("good").alias("good"), F.sum("rest").alias("rest"), F.collect_list(F.struct("step", "good", "rest")).alias("steps"))
+        .where(F.col("good") >= enough).collect()
     )
-    level = error / (len(RULES) * max(1, len(rows)))
     fitted: dict[str | None, dict[str, float]] = {}
     for row in rows:
-        for rule, (_, cutoffs) in RULES.items():
-            for nth, cutoff in enumerate(cutoffs):
-                if _binomial_tail(row[f"{rule}_{nth}"], row["total"], rate) > level:
-                    break
-                fitted.setdefault(row["stratum"], {})[rule] = cutoff
+        counts = {step["step"]: step for step in row["steps"]}
+        good_gone = rest_gone = best = chosen = 0
+        for nth in range(len(STEPS)):
+            if nth in counts:
+                good_gone += counts[nth]["good"]
+                rest_gone += counts[nth]["rest"]
+            if _binomial_tail(good_gone, row["good"], false_rejects) > error / len(rows):
+                break
+            gain = rest_gone / max(row["rest"], 1) - good_gone / row["good"]
+            if gain > best:
+                best, chosen = gain, nth + 1
+        if chosen:
+            fitted[row["stratum"]] = dict(STEPS[:chosen])
     return FittedRules(fitted)
 
 
