@@ -4,7 +4,8 @@ Lines are normalised and equal ones counted as one. Each distinct line gets a Si
 blocks: by the pigeonhole principle, lines whose hashes differ in fewer bits than there are blocks agree
 on a whole block. This links most groups early. A line within k edits of another also holds one of that
 line's k + 1 segments unchanged, at most k places away; a join on segments finds every pair still apart.
-Pairs are verified by edit distance, links close into groups, and each group keeps its first occurrence. Everything runs as built-in column functions.
+Pairs are verified by edit distance, links close into groups, and each group keeps its first occurrence.
+Everything runs as built-in column functions.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopbeat.llm.columns import set_aside
 from shopbeat.llm.components import connected_groups
 from shopbeat.workspace import run_folder
 
@@ -103,7 +105,7 @@ def _links_between(forms: DataFrame, groups: DataFrame, similarity: float, least
     held = held.withColumn("bucket", F.expr(f"at div {width}")).select(key, "id", "group", "length", "at")
     cut = lines.where("edits > 0").withColumn("size", F.explode(F.expr(
         f"sequence({size.format('length - edits')}, {size.format('length')})")))
-    cut = cut.withColumn("at", F.explode(F.expr("transform(sequence(0, edits), n -> cast(n * length div (edits + 1) as int))")))
+    cut = cut.withColumn("at", F.explode(F.expr("transform(sequence(0, edits), n -> cast(bigint(n) * length div (edits + 1) as int))")))
     cut = cut.withColumn("seed", F.expr(f"substring(form, at + 1, {seed})")).withColumn("bucket", F.explode(F.expr(
         f"sequence(greatest(0, at - edits) div {width}, (at + edits) div {width})")))
     cut = cut.select(key, "id", "group", "length", "edits", "at")
@@ -121,11 +123,13 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.9, least_w
     and an edit similarity of at least ``similarity``; letters of scripts without spaces count as words. Groups are closed under likeness. The first line of a
     group, by id and then by place in the text, stays as it is; lines without letters or digits always stay.
     ``documents`` has ``doc_id`` and ``text``, and all columns are kept, save that ``n_lines_removed`` is new. A
-    null text stays null. Rows that repeat an id lose the same lines. Forms are told apart by 64-bit hashes.
+    null text stays null, and a document without an id keeps all its lines. Rows that repeat an id lose the same
+    lines. Forms are told apart by 64-bit hashes.
     """
     spark = documents.sparkSession
     folder = f"{run_folder(spark, 'lines')}/places"
     documents = documents.drop("n_lines_removed")
+    names, documents = documents.columns, set_aside(documents, "doc_id", "text")
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
     lines = lines.select("doc_id", "line", normalized(F.col("raw")).alias("form")).withColumn(
         "id", F.when(F.col("form") != "", F.xxhash64("form")))
@@ -146,6 +150,6 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.9, least_w
     kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.get("_lines", at)["gone"])
     removed = F.size(F.filter("_lines", lambda x: x["gone"]))
     return documents.join(marks, "doc_id", "left").select(
-        *(F.when(F.col("_lines").isNull(), F.col(x)).otherwise(F.array_join(kept, "\n")).alias(x) if x == "text" else x
-          for x in documents.columns),
+        *(F.when(F.col("_lines").isNull(), F.col(x)).otherwise(F.array_join(kept, "\n")).alias(name) if x == "text"
+          else F.col(x).alias(name) for x, name in zip(documents.columns, names, strict=True)),
         F.coalesce(F.when(F.col("_lines").isNotNull(), removed), F.lit(0)).alias("n_lines_removed"))
