@@ -66,7 +66,8 @@ def mix_plan(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), ratio:
     Sources in code point order (null last) weigh ``weights``, repeated as needed, and share ``ratio`` times
     all words; a source's target stops at ``repeats`` times its words. ``taken`` counts the words of all
     copies, and ``copies(shard, words)`` lists them. Texts are taken whole: the copy at the end of a source's
-    target is taken if that ends nearer the target than leaving it. ``documents`` has ``doc_id``, ``source`` and ``text``; a null or
+    target is taken if that ends nearer the target than leaving it, and texts of over a hundredth of the target
+    come first in their source's order, so that a short one stands there. ``documents`` has ``doc_id``, ``source`` and ``text``; a null or
     empty text has size 0 and is never taken. The driver sees one row of totals for each source.
     """
     spark = documents.sparkSession
@@ -96,7 +97,9 @@ def mix_plan(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), ratio:
 
     # running word counts: within buckets of the random order, then over the totals of the buckets
     placed = small.join(plan, F.col("source").eqNullSafe(F.col("name"))).withColumns(
-        {"order": F.xxhash64("doc_id", F.lit(seed)), "bucket": F.shiftright(F.xxhash64("doc_id", F.lit(seed)), 64 - _BUCKETS_BITS)})
+        {"order": F.xxhash64("doc_id", F.lit(seed)),
+         "bucket": F.when(100 * F.col("size") > F.col("target"), F.lit(-(1 << _BUCKETS_BITS)).cast("long")).otherwise(
+             F.shiftright(F.xxhash64("doc_id", F.lit(seed)), 64 - _BUCKETS_BITS))})
     before = Window.partitionBy("nth").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = placed.groupBy("nth", "bucket").agg(F.sum("size").alias("in_bucket")).select(
         "nth", "bucket", F.coalesce(F.sum("in_bucket").over(before), F.lit(0)).alias("offset"))
@@ -120,7 +123,7 @@ def mix_sources(documents: DataFrame, seed: int = 7, **options) -> DataFrame:
     """The mix itself: a row for every copy, with its ``shard``, in random order within the shard.
 
     Takes the options of :func:`mix_plan`. All columns stay, save that ``shard`` and ``copy`` are new. Needs
-    unique ids: rows that share an id are each taken as often as all of them.
+    unique ids: rows that share an id are each taken as often as all of them, and those without one never.
     """
     documents = documents.drop("shard", "copy")
     plan = mix_plan(documents, seed=seed, **options).select("doc_id", F.posexplode("copies").alias("copy", "taken"))
