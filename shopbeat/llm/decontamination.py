@@ -145,6 +145,6 @@ def words_hit(matches: str = "matches") -> Column:
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents without any benchmark match, all columns unchanged."""
+    """The documents without any benchmark match, all columns unchanged; those without an id stay."""
     hit = benchmark_matches(documents, benchmark, window).where("size(matches) > 0").select("doc_id").distinct()
     return documents.join(hit, "doc_id", "left_anti")
