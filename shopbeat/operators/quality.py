@@ -16,10 +16,11 @@ LIST_COLUMNS = ["order_category_ids", "order_product_ids", "pay_category_ids", "
 def dedupe_actions(actions: DataFrame) -> DataFrame:
     """One row per distinct action row; nulls compare equal.
 
-    ``distinct`` de-duplicates inside each task before the shuffle, so only
-    the rare repeats cross the network twice.
+    Repeats share their session and day, so rows meet by these. Neighbouring
+    rows of a session then stay together, which keeps the shuffle and the
+    written table small.
     """
-    return actions.distinct()
+    return actions.repartition("session_id", "date").distinct()
 
 
 def quality_reason():

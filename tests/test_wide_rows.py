@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from shopbeat.operators.joins import with_users
+from shopbeat.operators.quality import dedupe_actions
 
 from .helpers import actions, users
 
@@ -11,6 +14,10 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(df) -> list[str]:
+    return [re.sub(r"#\d+", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan(df))]
+
+
 def test_actions_meet_unsorted_users(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -19,3 +26,10 @@ def test_actions_meet_unsorted_users(spark):
         assert sorted((r["user_id"] or 0, r["age"] or 0) for r in joined.collect()) == [(0, 0), (1, 30), (1, 30), (2, 0)]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_repeats_meet_by_session_and_day(spark):
+    rows = actions(spark, {}, {}, {"city_id": None}, {"city_id": None}, {"session_id": None}, {"session_id": None}, {"date": None})
+    found = dedupe_actions(rows)
+    assert shuffles(found) == ["session_id, date"]
+    assert found.count() == 4
