@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import calendar_date, utc_date, wall_clock_utc
 from .categories import CLICK, PAY, action_kind
 from .keywords import normalized_keyword
+from .quality import dedupe_actions
 
 MILLIS_PER_DAY = 86_400_000
 
@@ -28,7 +29,7 @@ def daily_session_report(actions: DataFrame) -> DataFrame:
 
     Repeated rows are one action, and actions without a readable time are left out.
     """
-    timed = actions.distinct().select("session_id", wall_clock_utc("action_time").alias("time"), action_kind().alias("kind"))
+    timed = dedupe_actions(actions).select("session_id", wall_clock_utc("action_time").alias("time"), action_kind().alias("kind"))
     sessions = timed.where("time is not null").groupBy("session_id").agg(
         F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("actions"),
         F.count_if(F.col("kind") == PAY).alias("payments"))

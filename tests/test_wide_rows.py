@@ -6,6 +6,7 @@ import re
 
 from shopbeat.operators.joins import with_users
 from shopbeat.operators.quality import dedupe_actions
+from shopbeat.operators.visits import daily_session_report
 
 from .helpers import actions, users
 
@@ -33,3 +34,10 @@ def test_repeats_meet_by_session_and_day(spark):
     found = dedupe_actions(rows)
     assert shuffles(found) == ["session_id, date"]
     assert found.count() == 4
+
+
+def test_session_report_moves_rows_by_session(spark):
+    late = {"date": "2019-12-02", "action_time": "2019-12-01 10:00:08"}
+    report = daily_session_report(actions(spark, {}, {}, late, late, {"session_id": "s2"}))
+    assert shuffles(report)[-1] == "session_id, date"
+    assert [tuple(r)[1:] for r in report.collect()] == [(2, 1, 0, 4.0)]
