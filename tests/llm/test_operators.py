@@ -7,6 +7,7 @@ import time
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from shopbeat.llm import licenses
@@ -15,7 +16,7 @@ from shopbeat.llm.decontamination import benchmark_matches, remove_contaminated,
 from shopbeat.llm.html_text import fit_page_model
 from shopbeat.llm.licenses import KNOWN, scan_licenses
 from shopbeat.llm.line_dedup import _simhash_blocks, remove_repeated_lines
-from shopbeat.llm.minhash_dedup import near_duplicate_groups
+from shopbeat.llm.minhash_dedup import _shingle_counts, near_duplicate_groups
 from shopbeat.llm.mixing import mix_plan, mix_sources, share_targets
 from shopbeat.llm.pii import find_personal_data
 from shopbeat.llm.quality_rules import FittedRules, fit_rules, judge
@@ -40,6 +41,12 @@ def test_near_duplicates(spark):
     assert found == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 7}
 
 
+def test_every_shingle_is_counted(spark):
+    sets = [np.random.default_rng(n).integers(0, 1 << 32, 300_000, np.uint32) for n in range(20)]
+    found = _shingle_counts(spark.createDataFrame([(n, s.tobytes()) for n, s in enumerate(sets)], "doc_id long, shingles binary"))
+    assert (found == np.bincount(np.concatenate(sets) >> 16, minlength=1 << 16)).all()
+
+
 def test_near_duplicates_within_a_template(spark):
     # every text shares 264 words with all others, which is enough only for the two with the fewest words of their own
     docs = [(n, words(*range(264), *range(1000 * n, 1000 * n + (28 if n in (300, 700) else 40)))) for n in range(1, 1000)]
