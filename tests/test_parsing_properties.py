@@ -6,6 +6,7 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shopbeat.functions import has_bad_element, id_list
 from shopbeat.operators import ads
@@ -64,7 +65,8 @@ def test_id_lists_match_python(spark, texts):
 @settings(max_examples=5, deadline=None)
 @given(st.lists(lines, min_size=1, max_size=60))
 def test_ad_lines_match_python(spark, texts):
-    parsed = ads.parse_ad_log(ad_log(spark, *texts)).collect()
+    # as a number, since Python has no years past 9999
+    parsed = ads.parse_ad_log(ad_log(spark, *texts)).withColumn("event_time", F.unix_millis("event_time")).collect()
     by_offset = {r["log_offset"]: r for r in parsed}
     for i, t in enumerate(texts):
         row = by_offset[i]
@@ -73,6 +75,6 @@ def test_ad_lines_match_python(spark, texts):
             assert row["is_bad"], t
         else:
             assert not row["is_bad"], t
-            millis = int(row["event_time"].timestamp() * 1000) if row["event_time"] else None
+            millis = row["event_time"]
             assert (row["area"], row["city"], row["user_id"], row["ad_id"]) == expected[1:], t
             assert millis is None or abs(millis - expected[0]) < 1000, t
