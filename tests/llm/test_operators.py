@@ -54,6 +54,21 @@ def test_near_duplicates_within_a_template(spark):
     assert [tuple(r) for r in found] == [(700, 300)]
 
 
+def test_near_duplicates_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before = shuffled()
+    docs = [(n, words(*range(n % 5 * 100, n % 5 * 100 + 50), n)) for n in range(20)]
+    groups = near_duplicate_groups(spark.createDataFrame(docs, DOC))
+    ends = time.monotonic() + 20  # executors delete them a little later
+    while (left := shuffled() - before) and time.monotonic() < ends:
+        time.sleep(0.2)
+    assert not left
+    assert {r["doc_id"]: r["group"] for r in groups.collect()} == {n: n % 5 for n in range(20)}
+
+
 def test_near_duplicates_equal_comparing_all_pairs(spark):
     rng = random.Random(8)
     texts = []
