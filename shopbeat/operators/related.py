@@ -19,7 +19,9 @@ PART_PRODUCTS = 500
 
 def session_products(actions: DataFrame) -> DataFrame:
     """Each session with every product it clicked, once."""
-    return product_clicks(actions).select("session_id", F.col("click_product_id").alias("product_id")).distinct()
+    clicks = product_clicks(actions).select("session_id", F.col("click_product_id").alias("product_id"))
+    # few clicks repeat, so a task that reads a large file would only fill its memory by looking for repeats first
+    return clicks.repartition("session_id", "product_id").distinct()
 
 
 def shared_sessions(clicked: DataFrame, part_products: int = PART_PRODUCTS) -> DataFrame:

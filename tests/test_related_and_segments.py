@@ -26,6 +26,13 @@ def test_a_wide_session_is_counted_in_parts(spark):
         assert got == expected
 
 
+def test_clicks_are_shuffled_before_repeats_are_removed(spark):
+    clicked = session_products(actions(spark, {"session_id": "a", "click_category_id": 1, "click_product_id": 1}))
+    plan = clicked._jdf.queryExecution().executedPlan().toString()
+    # the plan lists its last step first: no task may gather products while it reads the actions
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+
+
 def test_related_products_rank_by_similarity_then_id(spark):
     seen = {"a": [1, 2, 3], "b": [1, 2], "c": [4], "d": [1, 5]}
     rows = [{"session_id": s, "click_category_id": 1, "click_product_id": p} for s, found in seen.items() for p in found]
