@@ -286,3 +286,12 @@ def test_windows_before_1970_and_at_the_ends_of_time(spark):
     found = ads.ad_clicks_sliding(ads.ad_records(ad_log(spark, *lines)), "20 minutes", "10 minutes")
     near = found.select(F.unix_millis("window_start").alias("at"), "click_count").where("abs(at) < 1e9").collect()
     assert sorted(tuple(r) for r in near) == [(-1_200_000, 1), (-600_000, 2), (0, 1)]
+
+
+@pytest.mark.parametrize("name", [
+    "stream_ad_blacklist",
+])
+def test_a_log_of_several_files_streams_like_one_file(spark, log, tmp_path, name):
+    log.repartition(3).write.parquet(f"{tmp_path}/ads_log.parquet")
+    found = spark_rows(getattr(runs, name)(spark, str(tmp_path)))
+    assert found == spark_rows(getattr(runs, name)(spark, data_dir("sf0.001")))
