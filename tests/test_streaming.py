@@ -294,6 +294,7 @@ def test_windows_before_1970_and_at_the_ends_of_time(spark):
     "stream_area_top_ads",
     "stream_daily_city_ad_clicks",
     "stream_daily_clicks",
+    "stream_state_sink",
 ])
 def test_a_log_of_several_files_streams_like_one_file(spark, log, tmp_path, name):
     log.repartition(3).write.parquet(f"{tmp_path}/ads_log.parquet")
