related_products: hold fewer pairs in each task

Symptom: related_products sorts all product pairs three times, and tasks that run out of memory for them spill to disk.
Evidence: On 5.3 million actions (0.07 GB) the largest task held 353 MB, in the stage that joins pairs to product sizes and sorts both directions; 915 MB of shuffle were written and 1,026 MB read.
Fix: Clicks bring their product's size into the pairs, so the pairs need no joins, and each direction of the pairs is sorted in tasks of its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1480 -> 1513 s, shuffle 9.22 -> 7.80 GB, spill 2.74 -> 0.00 GB, read 0.52 -> 0.26 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 1880 -> 872 MB; at 6 GB of input CPU 6489 -> 6623 s, shuffle 52.56 -> 46.57 GB, spill 14.51 -> 0.00 GB, read 3.14 -> 1.57 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 1745 -> 738 MB; with hot keys, at 1 GB of input CPU 1255 -> 1222 s, shuffle 7.82 -> 6.44 GB, spill 2.57 -> 0.00 GB, read 0.51 -> 0.25 GB, longest task 33 -> 19 s, peak JVM execution memory of a task 1410 -> 805 MB.

@@ -7,7 +7,7 @@ two parts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .filters import product_clicks
@@ -15,6 +15,8 @@ from .ranking import top_n
 
 #: Products of one session that meet in one group; more are dealt to parts of about this size.
 PART_PRODUCTS = 500
+#: Groups of sessions that each product's clicks are dealt to when they meet the product's size; a power of two.
+SESSION_GROUPS = 8
 
 
 def session_products(actions: DataFrame) -> DataFrame:
@@ -25,21 +27,33 @@ def session_products(actions: DataFrame) -> DataFrame:
 
 
 def shared_sessions(clicked: DataFrame, part_products: int = PART_PRODUCTS) -> DataFrame:
-    """``(product_id, other_id, shared_sessions)`` of every two products that a session clicked, smaller id first."""
-    wide = clicked.groupBy("session_id").count().where(F.col("count") > part_products)
-    parts = F.ceil(F.coalesce("count", F.lit(1)) / part_products)
-    dealt = clicked.join(wide, "session_id", "left").select(
-        "session_id", "product_id", F.pmod(F.xxhash64("product_id"), parts).alias("part"),
-        F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
+    """Every two products that a session clicked, smaller id first, with the sessions that clicked both.
+
+    Columns: ``product_id``, ``other_id``, ``shared_sessions`` and ``both_sizes``, the sessions of the one product
+    plus those of the other. Pairs far outnumber clicks, so each click brings its product's sessions into the pairs,
+    and the pairs need no join. The clicks of a busy product are spread by session when they meet its size.
+    """
+    sizes = clicked.groupBy("product_id").agg(F.count("*").alias("sessions")).withColumn(
+        "session_group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SESSION_GROUPS - 1).cast("long"))))
+    # never null, unlike a remainder, so no null filter makes Spark read and shuffle the clicks a second time
+    spread = clicked.withColumn("session_group", F.xxhash64("session_id").bitwiseAND(SESSION_GROUPS - 1))
+    parts = F.ceil(F.count("*").over(Window.partitionBy("session_id")) / part_products)
+    dealt = spread.join(sizes, ["product_id", "session_group"]).withColumn("parts", parts).select(
+        "session_id", F.struct("product_id", "sessions").alias("product"),
+        F.pmod(F.xxhash64("product_id"), "parts").alias("part"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
     first, second = F.least("part", "other"), F.greatest("part", "other")
     groups = dealt.groupBy("session_id", first.alias("first"), second.alias("second")).agg(
-        F.collect_list(F.when(F.col("part") == first, F.col("product_id"))).alias("left"),
-        F.collect_list(F.when(F.col("part") == second, F.col("product_id"))).alias("right"))
+        F.collect_list(F.when(F.col("part") == first, F.col("product"))).alias("left"),
+        F.collect_list(F.when(F.col("part") == second, F.col("product"))).alias("right"))
     same = F.col("first") == F.col("second")
     pairs = groups.where(~same | (F.size("left") > 1)).select(same.alias("same"), F.explode("left").alias("a"), "right")
-    pairs = pairs.select("same", "a", F.explode("right").alias("b")).where(~F.col("same") | (F.col("a") < F.col("b")))
-    return pairs.groupBy(F.least("a", "b").alias("product_id"), F.greatest("a", "b").alias("other_id")).agg(
-        F.count("*").alias("shared_sessions"))
+    pairs = pairs.select("same", "a", F.explode("right").alias("b")).where(
+        ~F.col("same") | (F.col("a.product_id") < F.col("b.product_id")))
+    return pairs.groupBy(
+        F.least("a.product_id", "b.product_id").alias("product_id"),
+        F.greatest("a.product_id", "b.product_id").alias("other_id"),
+    ).agg(F.count("*").alias("shared_sessions"), F.max(F.col("a.sessions") + F.col("b.sessions")).alias("both_sizes"))
 
 
 def related_products(actions: DataFrame, n: int = 10) -> DataFrame:
@@ -48,14 +62,10 @@ def related_products(actions: DataFrame, n: int = 10) -> DataFrame:
     ``similarity`` is the number of sessions that clicked both products, divided by those that clicked either;
     equal ones rank by id. Products that share no session with another give no row.
     """
-    clicked = session_products(actions)
-    sizes = clicked.groupBy("product_id").agg(F.count("*").alias("sessions"))
-    pairs = shared_sessions(clicked).join(sizes, "product_id").join(
-        sizes.select(F.col("product_id").alias("other_id"), F.col("sessions").alias("other_sessions")), "other_id")
-    either = F.col("sessions") + F.col("other_sessions") - F.col("shared_sessions")
-    both_ways = F.explode(F.array(
-        F.struct(F.col("product_id").alias("product_id"), F.col("other_id").alias("related_product_id")),
-        F.struct(F.col("other_id").alias("product_id"), F.col("product_id").alias("related_product_id"))))
-    tied = pairs.select(both_ways.alias("pair"), "shared_sessions", (F.col("shared_sessions") / either).alias("similarity"))
-    tied = tied.select("pair.*", "shared_sessions", "similarity")
+    pairs = shared_sessions(session_products(actions))
+    either = F.col("both_sizes") - F.col("shared_sessions")
+    pairs = pairs.withColumn("similarity", F.col("shared_sessions") / either).drop("both_sizes")
+    # a union, not an explode: each direction is sorted and cut in tasks of its own, which hold half the rows
+    tied = pairs.withColumnRenamed("other_id", "related_product_id").unionByName(
+        pairs.withColumnsRenamed({"product_id": "related_product_id", "other_id": "product_id"}))
     return top_n(tied, ["product_id"], [F.col("similarity").desc(), F.col("related_product_id").asc()], n)

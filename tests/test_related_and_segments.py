@@ -40,6 +40,25 @@ def test_related_products_rank_by_similarity_then_id(spark):
     assert sorted(got, key=lambda r: r[4]) == [(1, 2, 2, 2 / 3, 1), (1, 3, 1, 1 / 3, 2)]
 
 
+def test_pairs_are_not_joined_and_each_direction_is_cut_alone(spark):
+    found = related_products(actions(spark, {"session_id": "a", "click_category_id": 1, "click_product_id": 1}))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # the plan lists its last step first: sizes join the clicks, below the step that makes pairs of them
+    above, _, below = plan.partition("Union")[2].partition("Generate explode")
+    assert "Join" not in above and "Join" in below
+
+
+def test_clicks_without_a_session_count_as_one_session(spark):
+    rows = [{"session_id": s, "click_category_id": 1, "click_product_id": p}
+            for s, found in {None: [1, 2, 2, 3], "": [1, 2], "a": [3]}.items() for p in found]
+    clicks = actions(spark, *rows, *rows)
+    for size in (1, 500):
+        assert {tuple(r)[:3] for r in shared_sessions(session_products(clicks), size).collect()} == {
+            (1, 2, 2), (1, 3, 1), (2, 3, 1)}
+    assert {tuple(r) for r in related_products(clicks, 1).collect()} == {
+        (1, 2, 2, 1.0, 1), (2, 1, 2, 1.0, 1), (3, 1, 1, 1 / 3, 1)}
+
+
 def splits(items, k):
     """Every way to split ``items`` into ``k`` parts."""
     if len(items) == k or k == 1:
