@@ -45,14 +45,16 @@ def keyword_category_conversion(actions: DataFrame) -> DataFrame:
     A session converts when its last click on the category is later than its first search for the keyword, so
     one row per session and keyword, and per session and category, is enough for the join.
     """
-    timed = actions.withColumn("time", wall_clock_utc("action_time")).where("time is not null")
+    timed = actions.withColumn("time", F.unix_seconds(wall_clock_utc("action_time"))).where("time is not null")
     searches = timed.where("search_keyword is not null").select("session_id", normalized_keyword().alias("keyword"), "time")
     searches = searches.where("keyword != ''").groupBy("session_id", "keyword").agg(F.min("time").alias("searched"))
-    clicks = timed.where(action_kind() == CLICK).groupBy("session_id", F.col("click_category_id").alias("category_id")).agg(
-        F.max("time").alias("clicked"))
-    converted = searches.join(clicks, "session_id").where("clicked > searched").groupBy("keyword", "category_id").agg(
-        F.count("*").alias("clicked_sessions"))
-    searched = searches.groupBy("keyword").agg(F.count("*").alias("search_sessions"))
+    clicks = timed.where(action_kind() == CLICK).where("session_id is not null").groupBy(
+        F.col("session_id").alias("clicking"), F.col("click_category_id").alias("category_id")).agg(F.max("time").alias("clicked"))
+    # Spark shares the shuffle of the searches with their count below only if both need the same rows and columns,
+    # so the join is null-safe, which keeps searches without a session, and the count is one of "searched"
+    joined = searches.join(clicks, F.col("session_id").eqNullSafe(F.col("clicking")))
+    converted = joined.where("clicked > searched").groupBy("keyword", "category_id").agg(F.count("*").alias("clicked_sessions"))
+    searched = searches.groupBy("keyword").agg(F.count("searched").alias("search_sessions"))
     return converted.join(searched, "keyword").select(
         "keyword", "category_id", "search_sessions", "clicked_sessions",
         (F.col("clicked_sessions") / F.col("search_sessions")).alias("rate"))
