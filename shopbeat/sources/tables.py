@@ -121,8 +121,9 @@ def _by_partition(df: DataFrame, column: str) -> DataFrame:
     """``df`` with the partitioning copy of ``column``, its rows gathered by it.
 
     The gathering gives a small partition one file; adaptive execution splits a large one over several tasks.
+    The copy is made after it, so that it is not sent along.
     """
-    return df.withColumn(_partition(column), F.col(column)).hint("rebalance", F.col(_partition(column)))
+    return df.hint("rebalance", F.col(column)).withColumn(_partition(column), F.col(column))
 
 
 def save_table(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:

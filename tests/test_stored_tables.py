@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from shopbeat import schemas
 from shopbeat.plans import reports
 from shopbeat.sources.jdbc import export_jdbc, read_jdbc
-from shopbeat.sources.tables import ShopTables, read_partitioned, reload_dates, save_table, store_partitioned
+from shopbeat.sources.tables import (
+    ShopTables,
+    _by_partition,
+    read_partitioned,
+    reload_dates,
+    save_table,
+    store_partitioned,
+)
 
 from .conftest import data_dir, spark_rows
 from .helpers import actions
@@ -30,6 +37,12 @@ def test_each_date_is_written_to_one_file(spark, tmp_path):
     assert len(spark.read.parquet(f"{tmp_path}/actions").inputFiles()) == 2
 
 
+def test_the_partitioning_copy_is_made_after_the_shuffle(spark):
+    plan = _by_partition(actions(spark, {}), "date")._jdf.queryExecution().optimizedPlan().toString()
+    above, _, below = plan.partition("RebalancePartitions")  # the plan lists its last step first
+    assert "date_partition" in above and below and "date_partition" not in below
+
+
 def test_a_reloaded_date_without_rows_ends_empty(spark, tmp_path):
     path = f"{tmp_path}/actions"
     store_partitioned(actions(spark, *({"date": day} for day in DAYS)), path, "date")
